@@ -1,0 +1,21 @@
+"""DuckDB SQL stating what each query returns, over views named after the tables.
+
+Each file in ``sql/`` is a second, independent statement of a query's result,
+used by the test suite to check the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """The SQL text of query ``name``."""
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    """Names of every query that has reference SQL."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
