@@ -85,6 +85,50 @@ def _anti(rows: DataFrame, keys: DataFrame | None, key: str) -> DataFrame:
     return rows if keys is None else rows.join(keys, key, "left_anti")
 
 
+def batch_bounds(accepted: DataFrame) -> tuple[int, int, list] | None:
+    """Smallest and greatest ``ingest_seq`` and the UTC dates of a batch."""
+    stats = with_obs_date(accepted).agg(
+        F.min("ingest_seq").alias("lo"), F.max("ingest_seq").alias("hi"), F.collect_set("obs_date").alias("dates")
+    ).first()
+    if stats["lo"] is None:
+        return None
+    return stats["lo"], stats["hi"], list(stats["dates"])
+
+
+def quarantine_batch(store: WeatherStore, staged: DataFrame, batch_id: int) -> None:
+    """Write the batch's rejects not already quarantined by another batch."""
+    rejects = staged.filter(~F.col("accepted")).select("ingest_seq", "status", "body", "reject_reason")
+    q = store.quarantine()
+    if q is not None:
+        rejects = _anti(rejects, q.filter(F.col("batch_id") != batch_id).select("ingest_seq"), "ingest_seq")
+    store.write_quarantine(rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+
+def land_raw_batch(store: WeatherStore, accepted: DataFrame, batch_id: int, bounds) -> None:
+    """Append the batch's raw rows (by name, Kelvin and epoch seconds kept)
+    that the store does not hold yet."""
+    lo, hi, dates = bounds
+    base = read_table(store.spark, store.base, "raw_readings") if store.base else None
+    keys = _existing_keys(base, store.appended_raw(), "ingest_seq", lo, hi, dates, batch_id)
+    new_raw = _anti(with_obs_date(accepted), keys, "ingest_seq")
+    store.write_layer(new_raw.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "raw_readings")
+
+
+def upsert_dimensions_batch(store: WeatherStore, accepted: DataFrame, version: int) -> None:
+    """Write dimension version ``version`` from the newest version below it."""
+    store.write_version(upsert_cities(store.cities(below=version), accepted), "city_dim", version)
+    store.write_version(upsert_conditions(store.conditions(below=version), accepted), "condition_dim", version)
+
+
+def append_facts_batch(store: WeatherStore, accepted: DataFrame, batch_id: int, bounds) -> None:
+    """Append the batch's facts whose ``observation_id`` the store does not hold."""
+    lo, hi, dates = bounds
+    base = read_table(store.spark, store.base, "observation_facts") if store.base else None
+    keys = _existing_keys(base, store.appended_facts(), "observation_id", lo, hi, dates, batch_id)
+    facts = with_fact_date(facts_from_raw(accepted, deduplicate=False))
+    store.write_layer(_anti(facts, keys, "observation_id").withColumn("batch_id", F.lit(batch_id).cast("bigint")), "observation_facts")
+
+
 def load_batch(
     store: WeatherStore,
     payloads: DataFrame,
@@ -99,42 +143,16 @@ def load_batch(
     Replaying the same ``batch_id`` (as a restarted stream does) rewrites the
     same partitions and the same snapshot version with the same content.
     """
-    spark = store.spark
     version = store.next_version() if version is None else version
     staging = store.path(f"_staging/batch_id={batch_id}")
     staged = stage_payloads(payloads, staging)
-
-    # Quarantine: rejects not quarantined by another batch.
-    rejects = staged.filter(~F.col("accepted")).select("ingest_seq", "status", "body", "reject_reason")
-    q = store.quarantine()
-    if q is not None:
-        rejects = _anti(rejects, q.filter(F.col("batch_id") != batch_id).select("ingest_seq"), "ingest_seq")
-    store.write_quarantine(rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-
+    quarantine_batch(store, staged, batch_id)
     accepted = staged.filter(F.col("accepted")).select(*RAW_COLUMNS)
-    stats = with_obs_date(accepted).agg(
-        F.min("ingest_seq").alias("lo"), F.max("ingest_seq").alias("hi"), F.collect_set("obs_date").alias("dates")
-    ).first()
-    if stats["lo"] is not None:
-        lo, hi, dates = stats["lo"], stats["hi"], list(stats["dates"])
-
-        # Raw landing, by name, Kelvin and epoch seconds kept.
-        base_raw = read_table(spark, store.base, "raw_readings") if store.base else None
-        raw_keys = _existing_keys(base_raw, store.appended_raw(), "ingest_seq", lo, hi, dates, batch_id)
-        new_raw = _anti(with_obs_date(accepted), raw_keys, "ingest_seq")
-        store.write_layer(new_raw.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "raw_readings")
-
-        # Dimensions before facts; version n is built from the newest below n.
-        store.write_version(upsert_cities(store.cities(below=version), accepted), "city_dim", version)
-        store.write_version(upsert_conditions(store.conditions(below=version), accepted), "condition_dim", version)
-
-        # Facts.
-        base_facts = read_table(spark, store.base, "observation_facts") if store.base else None
-        fact_keys = _existing_keys(base_facts, store.appended_facts(), "observation_id", lo, hi, dates, batch_id)
-        facts = with_fact_date(facts_from_raw(accepted, deduplicate=False))
-        new_facts = _anti(facts, fact_keys, "observation_id")
-        store.write_layer(new_facts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "observation_facts")
-
+    bounds = batch_bounds(accepted)
+    if bounds is not None:
+        land_raw_batch(store, accepted, batch_id, bounds)
+        upsert_dimensions_batch(store, accepted, version)
+        append_facts_batch(store, accepted, batch_id, bounds)
     if rebuild_analysis:
         rebuild_analysis_table(store, version)
     store.files.delete(staging)
