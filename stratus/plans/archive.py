@@ -126,3 +126,12 @@ def archive_backfill(spark: SparkSession, tables: str, first_day, last_day, out:
         counts.extend((kind, d, int(per_day.get(d, 0))) for d in days)
     Files(spark).delete(stage)
     return spark.createDataFrame(counts, COUNTS)
+
+
+def archive_recent_days(spark: SparkSession, tables: str, days: int = 31, out: str | None = None) -> DataFrame:
+    """Backfill both archives for the ``days`` days ending on the latest
+    observation date of the fact table (a catch-up after an outage)."""
+    latest = read_table(spark, tables, "observation_facts").agg(F.max(F.to_date("observation_time"))).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], COUNTS)
+    return archive_backfill(spark, tables, latest - timedelta(days=days - 1), latest, out)
