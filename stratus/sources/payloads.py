@@ -48,12 +48,15 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     """One row per distinct ``ingest_seq`` with the parsed ``reply``,
     ``accepted`` and ``reject_reason``.
 
-    Copies of a landed row share its ``ingest_seq``; they are dropped with a
-    hash aggregate keyed on that sequence, which partially aggregates before
-    the shuffle and has no hot key.
+    Copies of a landed row share its ``ingest_seq``; they are dropped with an
+    aggregate keyed on that sequence, which partially aggregates before the
+    shuffle and has no hot key.
     """
     unique = payloads.dropDuplicates(["ingest_seq"])
-    with_reply = unique.withColumn("reply", parse_reply(F.col("body")))
+    # The parsed reply is produced by a one-row generator so that it is a new
+    # column of its own: filters on it then stay above the parse instead of
+    # being rewritten into further from_json calls, and each body is parsed once.
+    with_reply = unique.select("*", F.explode(F.array(parse_reply(F.col("body")))).alias("reply"))
     reason = reject_reason(F.col("status"), F.col("body"), F.col("reply"))
     return with_reply.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
 
