@@ -9,6 +9,7 @@ Parquet scan as a pushed filter; nothing is shuffled.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +91,9 @@ def daily_archive(spark: SparkSession, tables: str, run_date=None, out: str | No
     return results[0].unionByName(results[1])
 
 
-def archive_backfill(spark: SparkSession, tables: str, first_day, last_day, out: str | None = None) -> DataFrame:
+def archive_backfill(
+    spark: SparkSession, tables: str, first_day, last_day, out: str | None = None, parallel_days: int = 8
+) -> DataFrame:
     """Both archives for every day of ``[first_day, last_day]``.
 
     The range is scanned once per kind and staged by day in a run folder;
@@ -120,8 +123,14 @@ def archive_backfill(spark: SparkSession, tables: str, first_day, last_day, out:
         rows.write.mode("overwrite").partitionBy("day").parquet(path)
         stage_schema = T.StructType(schema.fields + [T.StructField("day", T.DateType())])
         stored = spark.read.schema(stage_schema).parquet(path) if Files(spark).exists(path) else spark.createDataFrame([], stage_schema)
-        for d in days:
-            stored.filter(F.col("day") == F.lit(d)).select(*schema.fieldNames()).write.mode("overwrite").parquet(folder(root, d))
+
+        def write_day(d: date, rows=stored, schema=schema, folder=folder) -> None:
+            rows.filter(F.col("day") == F.lit(d)).select(*schema.fieldNames()).write.mode("overwrite").parquet(folder(root, d))
+
+        # Each day is its own small job over its own staged partition; the
+        # jobs are submitted concurrently so the cluster runs them side by side.
+        with ThreadPoolExecutor(max_workers=parallel_days) as pool:
+            list(pool.map(write_day, days))
         per_day = {r["day"]: r["n"] for r in stored.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
         counts.extend((kind, d, int(per_day.get(d, 0))) for d in days)
     Files(spark).delete(stage)
