@@ -48,6 +48,12 @@ def capitalize(text: Column) -> Column:
     return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
 
 
+def icon_url(icon: Column, template: str) -> Column:
+    """The image URL of a condition icon code; ``template`` holds one ``%s``
+    for the code (for example ``https://<icon host>/img/%s@2x.png``)."""
+    return F.when(icon.isNotNull(), F.format_string(template, icon))
+
+
 def day_or_night(ts: Column) -> Column:
     """'Day' for hours 6 to 18 inclusive of a wall-clock time, else 'Night'."""
     return F.when(F.hour(ts).between(6, 18), F.lit("Day")).otherwise(F.lit("Night"))

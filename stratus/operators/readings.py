@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.numeric import not_nan
-from stratus.functions.units import epoch_to_wall_clock, kelvin_to_celsius
+from stratus.functions.units import EPOCH_NTZ, epoch_to_wall_clock, kelvin_to_celsius
 from stratus.sources.schemas import ANALYSIS_COLUMNS, FACT_COLUMNS
 
 TEMPERATURES = ["temperature", "temp_feels_like", "temp_min", "temp_max"]
@@ -54,3 +54,19 @@ def facts_from_raw(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
 def with_fact_date(facts: DataFrame) -> DataFrame:
     """Facts with ``obs_date``, the date of their wall-clock time."""
     return facts.withColumn("obs_date", F.to_date(F.col("observation_time")))
+
+
+def coerce_observation_time(rows: DataFrame, column: str = "observation_time") -> DataFrame:
+    """Rows whose time column is a zoneless timestamp, whatever it was read as.
+
+    Text such as a CSV extract's ``yyyy-MM-dd HH:mm:ss`` is parsed, unparseable
+    text giving null; a zoned timestamp becomes its UTC wall-clock time.  The
+    result never depends on the session time zone.
+    """
+    dtype = rows.schema[column].dataType.simpleString()
+    c = F.col(column)
+    if dtype == "timestamp_ntz":
+        return rows
+    if dtype == "timestamp":
+        return rows.withColumn(column, F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(EPOCH_NTZ).cast("timestamp_ntz")))
+    return rows.withColumn(column, c.cast("string").try_cast("timestamp_ntz"))

@@ -11,6 +11,7 @@ can touch instead of being scanned whole.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,12 +147,21 @@ def load_batch(
     version = store.next_version() if version is None else version
     staging = store.path(f"_staging/batch_id={batch_id}")
     staged = stage_payloads(payloads, staging)
-    quarantine_batch(store, staged, batch_id)
     accepted = staged.filter(F.col("accepted")).select(*RAW_COLUMNS)
     bounds = batch_bounds(accepted)
+    # Quarantine, raw landing and the two dimension versions are independent
+    # writes; they are submitted together so the cluster runs them side by side.
+    steps = [lambda: quarantine_batch(store, staged, batch_id)]
+    if bounds is not None:
+        steps += [
+            lambda: land_raw_batch(store, accepted, batch_id, bounds),
+            lambda: store.write_version(upsert_cities(store.cities(below=version), accepted), "city_dim", version),
+            lambda: store.write_version(upsert_conditions(store.conditions(below=version), accepted), "condition_dim", version),
+        ]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for done in [pool.submit(step) for step in steps]:
+            done.result()
     if bounds is not None:
-        land_raw_batch(store, accepted, batch_id, bounds)
-        upsert_dimensions_batch(store, accepted, version)
         append_facts_batch(store, accepted, batch_id, bounds)
     if rebuild_analysis:
         rebuild_analysis_table(store, version)

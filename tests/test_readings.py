@@ -85,3 +85,23 @@ def test_normalize_readings(spark):
     assert str(r.observation_time) == "1970-01-01 00:00:00"
     rome = normalize_readings(df, "Europe/Rome").filter("observation_id = 6").first()
     assert str(rome.observation_time) == "2024-10-21 16:15:51"
+
+
+def test_coerce_observation_time_from_text_and_zoned(spark):
+    from stratus.operators.readings import coerce_observation_time
+
+    text = spark.createDataFrame([("2024-10-21 14:15:51",), ("not a time",), (None,)], "observation_time string")
+    got = [str(r[0]) if r[0] else None for r in coerce_observation_time(text).collect()]
+    assert got == ["2024-10-21 14:15:51", None, None]
+    zoned = spark.createDataFrame([(1729520151,)], "t bigint").select(F.timestamp_seconds("t").alias("observation_time"))
+    assert str(coerce_observation_time(zoned).first()[0]) == "2024-10-21 14:15:51"
+    assert coerce_observation_time(zoned).schema[0].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_icon_url(spark):
+    from stratus.functions.units import icon_url
+
+    df = spark.createDataFrame([("04d",), (None,)], "icon string")
+    # The host below is made up for the test.
+    got = [r[0] for r in df.select(icon_url(F.col("icon"), "https://icons.invalid/img/%s@2x.png")).collect()]
+    assert got == ["https://icons.invalid/img/04d@2x.png", None]
