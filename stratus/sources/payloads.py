@@ -44,15 +44,17 @@ def reject_reason(status: Column, body: Column, reply: Column) -> Column:
     )
 
 
-def validate_payloads(payloads: DataFrame) -> DataFrame:
+def validate_payloads(payloads: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per distinct ``ingest_seq`` with the parsed ``reply``,
     ``accepted`` and ``reject_reason``.
 
     Copies of a landed row share its ``ingest_seq``; they are dropped with an
     aggregate keyed on that sequence, which partially aggregates before the
-    shuffle and has no hot key.
+    shuffle and has no hot key.  Callers whose result ignores copies (a
+    maximum, say) pass ``deduplicate=False``; on a stream that avoids keeping
+    every sequence number in state.
     """
-    unique = payloads.dropDuplicates(["ingest_seq"])
+    unique = payloads.dropDuplicates(["ingest_seq"]) if deduplicate else payloads
     # The parsed reply is produced by a one-row generator so that it is a new
     # column of its own: filters on it then stay above the parse instead of
     # being rewritten into further from_json calls, and each body is parsed once.

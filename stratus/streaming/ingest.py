@@ -253,7 +253,9 @@ def stream_current_conditions(
     """
     store = WeatherStore(spark, root or run_folder(spark, "stream_current_conditions"))
     stream = payload_stream(spark, *_source(tables, source), max_files_per_trigger)
-    current = current_conditions_from_validated(validate_payloads(stream))
+    # Copies cannot change a per-city maximum, so no per-reply state is kept:
+    # the state is one row per city.
+    current = current_conditions_from_validated(validate_payloads(stream, deduplicate=False))
     writer = current.writeStream.outputMode("update").foreachBatch(_snapshot_sink(store, "current_conditions", "city_id"))
     _run(writer, store.path("_checkpoints/current"))
     out = _latest_snapshot(store, "current_conditions")
