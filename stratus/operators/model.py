@@ -16,16 +16,18 @@ _LOWEST = -(2**63)
 def denormalize(facts: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each fact joined to its city and its condition: the 19 analysis columns.
 
-    Inner equi-joins, so facts with a null or unknown key drop out.  The
-    condition dimension holds one row per weather code (a three-digit code
-    space), so it is always broadcast.  The city side is left to the planner:
-    Spark broadcasts it when its measured size is under the broadcast
-    threshold and falls back to a sort-merge join otherwise, with adaptive
-    skew-join splitting for a hot city.
+    Inner equi-joins, so facts with a null or unknown key drop out.  Both
+    dimensions are left to the planner's size check: Spark broadcasts a side
+    whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``,
+    adaptive execution re-checks the measured size at run time, and a side
+    over the limit is joined with a sort-merge join whose skewed partitions
+    (a hot city) are split.  The condition dimension has one row per weather
+    code, so in practice it is always broadcast; the city dimension grows
+    with the poll list and is not assumed small.
     """
     f = facts.select(*FACT_COLUMNS)
     c = cities.select("city_id", *CITY_VALUES)
-    w = F.broadcast(conditions.select("weather_id", *CONDITION_VALUES))
+    w = conditions.select("weather_id", *CONDITION_VALUES)
     return f.join(c, "city_id").join(w, "weather_id").select(*ANALYSIS_COLUMNS)
 
 
