@@ -11,11 +11,11 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL text of query ``name``."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
-    """Names of every query that has reference SQL."""
+    """Names of every query that has result SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -95,12 +95,12 @@ def test_results_do_not_depend_on_partitions_or_time_zone(spark):
             [tuple(r) for r in ops.widest_temperature_spread(df).collect()],
         )
 
-    reference = snapshot(base)
+    expected = snapshot(base)
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         for parts, tz in ((1, "UTC"), (13, "Asia/Kolkata"), (64, "Pacific/Auckland")):
             spark.conf.set("spark.sql.session.timeZone", tz)
-            assert snapshot(base.repartition(parts)) == reference
+            assert snapshot(base.repartition(parts)) == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
 
