@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.units import capitalize, kelvin_to_celsius
-from stratus.sources.payloads import first_condition, parse_reply, reject_reason, validate_payloads
+from stratus.sources.payloads import first_condition, parse_payloads, parse_reply, reject_reason
 
 CURRENT_COLUMNS = ["city_id", "city", "temperature", "weather_condition", "description", "wind_speed", "humidity", "high", "low", "icon"]
 
@@ -27,25 +27,30 @@ def _live_fields(reply: Column) -> dict:
     }
 
 
-def current_conditions_from_validated(validated: DataFrame) -> DataFrame:
+def current_conditions_from_parsed(parsed: DataFrame) -> DataFrame:
     """Per city id, the accepted reply with the greatest ``dt`` (ties to the
     greatest ``ingest_seq``), as the dashboard's current-weather card.
 
-    The newest reply is chosen with ``max_by`` in a hash aggregate, which
-    keeps one candidate per city in each task before the shuffle, so a city
-    polled every hour under several spellings is no hot spot.
+    The card's fields are computed map-side and the newest reply is chosen
+    with ``max_by`` in an aggregate that keeps one candidate per city in each
+    task before the shuffle, so a city polled every hour under several
+    spellings is no hot spot and only narrow candidates move.  Copies of a
+    reply cannot change the newest one, so they need no removal.
     """
-    ok = validated.filter(F.col("accepted") & F.col("reply.id").isNotNull())
-    newest = ok.groupBy(F.col("reply.id").alias("city_id")).agg(
-        F.max_by(F.col("reply"), F.struct(F.col("reply.dt"), F.col("ingest_seq"))).alias("reply")
-    )
+    ok = parsed.filter(F.col("accepted") & F.col("reply.id").isNotNull())
     fields = _live_fields(F.col("reply"))
-    return newest.select("city_id", *[fields[c].alias(c) for c in CURRENT_COLUMNS[1:]])
+    cards = ok.select(
+        F.col("reply.id").alias("city_id"),
+        F.struct(*[fields[c].alias(c) for c in CURRENT_COLUMNS[1:]]).alias("card"),
+        F.struct(F.col("reply.dt").alias("dt"), F.col("ingest_seq")).alias("newness"),
+    )
+    newest = cards.groupBy("city_id").agg(F.max_by("card", "newness").alias("card"))
+    return newest.select("city_id", *[F.col("card").getField(c).alias(c) for c in CURRENT_COLUMNS[1:]])
 
 
 def current_conditions(payloads: DataFrame) -> DataFrame:
     """Current conditions per city from landed replies."""
-    return current_conditions_from_validated(validate_payloads(payloads))
+    return current_conditions_from_parsed(parse_payloads(payloads))
 
 
 def location_conditions(locations: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.units import epoch_to_wall_clock
-from stratus.sources.payloads import validate_payloads
+from stratus.sources.payloads import one_per_reply, parse_payloads
 from stratus.sources.tables import read_table
 
 
@@ -17,7 +17,8 @@ def quarantine_summary(spark: SparkSession, tables: str) -> DataFrame:
     A rise in one reason (rate limits, server errors, corrupt bodies) on one
     day is the first sign of a poller or provider problem.
     """
-    rejected = validate_payloads(read_table(spark, tables, "weather_payloads")).filter(~F.col("accepted"))
+    parsed = parse_payloads(read_table(spark, tables, "weather_payloads")).filter(~F.col("accepted"))
+    rejected = one_per_reply(parsed.select("ingest_seq", "fetched_at", "reject_reason"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("fetched_at")) / 86400).cast("int"))
     return (
         rejected.groupBy(day.alias("fetch_date"), "reject_reason")

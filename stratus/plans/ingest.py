@@ -21,7 +21,7 @@ from stratus.operators.model import denormalize, dimension_columns, upsert_citie
 from stratus.operators.readings import facts_from_raw, normalize_readings, with_fact_date
 from stratus.plans.store import WeatherStore
 from stratus.session import run_folder
-from stratus.sources.payloads import flat_fields, flatten_payloads, validate_payloads, with_obs_date
+from stratus.sources.payloads import flat_fields, flatten_payloads, one_per_reply, parse_payloads, with_obs_date
 from stratus.sources.schemas import FACT_COLUMNS, RAW_COLUMNS, RAW_READINGS
 from stratus.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def stage_payloads(payloads: DataFrame, path: str) -> DataFrame:
     their 33 raw values.  The written copy cuts the lineage, so the JSON is
     parsed once however many tables the batch feeds.
     """
-    v = validate_payloads(payloads)
+    v = parse_payloads(payloads)
     staged = v.select(
         "status",
         F.when(~F.col("accepted"), F.col("body")).alias("body"),
@@ -52,7 +52,7 @@ def stage_payloads(payloads: DataFrame, path: str) -> DataFrame:
         F.col("ingest_seq"),
         *flat_fields(F.col("reply")),
     )
-    staged.write.mode("overwrite").parquet(path)
+    one_per_reply(staged).write.mode("overwrite").parquet(path)
     return payloads.sparkSession.read.schema(STAGED).parquet(path)
 
 

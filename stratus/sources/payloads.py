@@ -44,42 +44,43 @@ def reject_reason(status: Column, body: Column, reply: Column) -> Column:
     )
 
 
-def validate_payloads(payloads: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """One row per distinct ``ingest_seq`` with the parsed ``reply``,
-    ``accepted`` and ``reject_reason``.
-
-    Copies of a landed row share its ``ingest_seq``; they are dropped with an
-    aggregate keyed on that sequence, which partially aggregates before the
-    shuffle and has no hot key.  Callers whose result ignores copies (a
-    maximum, say) pass ``deduplicate=False``; on a stream that avoids keeping
-    every sequence number in state.
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Every landed row with its parsed ``reply``, ``reject_reason`` and
+    ``accepted``; copies are still present.
+
+    Parsing is map-side: no body is shuffled.  Callers project the few
+    columns they need and then drop copies with :func:`one_per_reply`, so the
+    shuffle that removes copies carries narrow rows, never the JSON text.
     """
-    unique = payloads.dropDuplicates(["ingest_seq"]) if deduplicate else payloads
     # The parsed reply is produced by a one-row generator so that it is a new
     # column of its own: filters on it then stay above the parse instead of
     # being rewritten into further from_json calls, and each body is parsed once.
-    with_reply = unique.select("*", F.explode(F.array(parse_reply(F.col("body")))).alias("reply"))
+    parsed = payloads.select("*", F.explode(F.array(parse_reply(F.col("body")))).alias("reply"))
     reason = reject_reason(F.col("status"), F.col("body"), F.col("reply"))
-    return with_reply.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
+    return parsed.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
+
+
+def one_per_reply(rows: DataFrame) -> DataFrame:
+    """One row per ``ingest_seq``: copies of a landed reply share it and are
+    identical, so any one is kept.  The aggregate partially deduplicates
+    before its shuffle and has no hot key."""
+    return rows.dropDuplicates(["ingest_seq"])
 
 
 def accepted_replies(payloads: DataFrame) -> DataFrame:
-    """Validated rows that passed every check."""
-    return validate_payloads(payloads).filter(F.col("accepted"))
+    """Parsed rows that passed every check (copies still present)."""
+    return parse_payloads(payloads).filter(F.col("accepted"))
 
 
 def rejected_replies(payloads: DataFrame) -> DataFrame:
-    """Quarantine rows: ``ingest_seq, status, body, reject_reason``."""
-    return (
-        validate_payloads(payloads)
-        .filter(~F.col("accepted"))
-        .select("ingest_seq", "status", "body", "reject_reason")
-    )
+    """Quarantine rows: ``ingest_seq, status, body, reject_reason``, one per reply."""
+    rejected = parse_payloads(payloads).filter(~F.col("accepted"))
+    return one_per_reply(rejected.select("ingest_seq", "status", "body", "reject_reason"))
 
 
 def validation_report(payloads: DataFrame) -> DataFrame:
     """``ingest_seq, status, accepted, reject_reason`` for every distinct reply."""
-    return validate_payloads(payloads).select("ingest_seq", "status", "accepted", "reject_reason")
+    return one_per_reply(parse_payloads(payloads).select("ingest_seq", "status", "accepted", "reject_reason"))
 
 
 def first_condition(reply: Column) -> Column:
@@ -132,14 +133,14 @@ def flat_fields(reply: Column) -> list[Column]:
     ]
 
 
-def flatten_accepted(validated: DataFrame) -> DataFrame:
-    """Accepted validated rows as raw landing rows: ``ingest_seq`` + 32 fields."""
-    return validated.filter(F.col("accepted")).select(F.col("ingest_seq"), *flat_fields(F.col("reply")))
+def flatten_accepted(parsed: DataFrame) -> DataFrame:
+    """Accepted parsed rows as raw landing rows: ``ingest_seq`` + 32 fields."""
+    return parsed.filter(F.col("accepted")).select(F.col("ingest_seq"), *flat_fields(F.col("reply")))
 
 
 def flatten_payloads(payloads: DataFrame) -> DataFrame:
     """Each accepted reply as one flat raw row of 33 columns, values unrounded."""
-    return flatten_accepted(validate_payloads(payloads)).select(*RAW_COLUMNS)
+    return one_per_reply(flatten_accepted(parse_payloads(payloads))).select(*RAW_COLUMNS)
 
 
 def with_obs_date(raw: DataFrame) -> DataFrame:

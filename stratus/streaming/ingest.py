@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.numeric import half_even_div, scaled
 from stratus.functions.units import epoch_to_wall_clock, kelvin_to_celsius
-from stratus.operators.conditions import CURRENT_COLUMNS, current_conditions_from_validated
+from stratus.operators.conditions import CURRENT_COLUMNS, current_conditions_from_parsed
 from stratus.operators.model import SEQ, dimension_columns, upsert_latest
 from stratus.plans.ingest import (
     _anti,
@@ -38,7 +38,7 @@ from stratus.plans.ingest import (
 )
 from stratus.plans.store import WeatherStore
 from stratus.session import run_folder
-from stratus.sources.payloads import validate_payloads
+from stratus.sources.payloads import one_per_reply, parse_payloads
 from stratus.sources.schemas import PAYLOADS, RAW_COLUMNS
 
 PAYLOAD_FILE = "weather_payloads.parquet"
@@ -239,7 +239,7 @@ def _latest_snapshot(store: WeatherStore, name: str) -> DataFrame | None:
 
 def _accepted_stream(spark: SparkSession, tables: str, source: str | None, max_files: int | None) -> DataFrame:
     folder, glob = _source(tables, source)
-    return validate_payloads(payload_stream(spark, folder, glob, max_files)).filter(F.col("accepted"))
+    return parse_payloads(payload_stream(spark, folder, glob, max_files)).filter(F.col("accepted"))
 
 
 def stream_current_conditions(
@@ -255,7 +255,7 @@ def stream_current_conditions(
     stream = payload_stream(spark, *_source(tables, source), max_files_per_trigger)
     # Copies cannot change a per-city maximum, so no per-reply state is kept:
     # the state is one row per city.
-    current = current_conditions_from_validated(validate_payloads(stream, deduplicate=False))
+    current = current_conditions_from_parsed(parse_payloads(stream))
     writer = current.writeStream.outputMode("update").foreachBatch(_snapshot_sink(store, "current_conditions", "city_id"))
     _run(writer, store.path("_checkpoints/current"))
     out = _latest_snapshot(store, "current_conditions")
@@ -271,7 +271,10 @@ def stream_condition_counts(
     store = WeatherStore(spark, root or run_folder(spark, "stream_condition_counts"))
     replies = _accepted_stream(spark, tables, source, max_files_per_trigger)
     cond = F.try_element_at(F.col("reply.weather"), F.lit(1)).getField("main")
-    counts = replies.select(cond.alias("weather_condition")).filter(F.col("weather_condition").isNotNull()).groupBy("weather_condition").count()
+    # Copies are removed on the narrow (ingest_seq, condition) rows; the
+    # streaming state holds one small entry per reply.
+    unique = one_per_reply(replies.select("ingest_seq", cond.alias("weather_condition")))
+    counts = unique.filter(F.col("weather_condition").isNotNull()).groupBy("weather_condition").count()
     _run(counts.writeStream.outputMode("update").foreachBatch(_snapshot_sink(store, "condition_counts", "weather_condition")), store.path("_checkpoints/counts"))
     out = _latest_snapshot(store, "condition_counts")
     return out.select("weather_condition", "count") if out is not None else spark.createDataFrame([], "weather_condition string, count bigint")
@@ -287,12 +290,13 @@ def stream_city_metrics(
     """
     store = WeatherStore(spark, root or run_folder(spark, "stream_city_metrics"))
     replies = _accepted_stream(spark, tables, source, max_files_per_trigger)
-    rows = replies.select(
+    rows = one_per_reply(replies.select(
+        "ingest_seq",
         F.col("reply.name").alias("city_name"),
         kelvin_to_celsius(F.col("reply.main.temp")).alias("t"),
         F.col("reply.main.humidity").alias("h"),
         F.col("reply.wind.speed").alias("w"),
-    ).filter(F.col("city_name").isNotNull())
+    )).filter(F.col("city_name").isNotNull())
     sums = rows.groupBy("city_name").agg(
         *[F.sum(scaled(c)).alias(f"s_{c}") for c in ("t", "h", "w")],
         *[F.count(scaled(c)).alias(f"n_{c}") for c in ("t", "h", "w")],
