@@ -49,3 +49,20 @@ def test_two_batches_equal_one(spark, scratch):
     assert _facts(appended_facts(one)) == _facts(appended_facts(two))
     state = lambda s: sorted(tuple(r) for r in s.cities().drop("source_seq").collect())
     assert state(one) == state(two)
+
+
+def test_append_and_upsert_jobs_rerun_idempotently(spark, scratch, data_dir):
+    import os
+
+    from stratus.plans.ingest import append_observations, upsert_cities_job
+
+    tables = os.path.join(data_dir, "sf0.001")
+    first = append_observations(spark, tables, root=scratch)
+    n = first.count()
+    assert n == spark.read.parquet(f"{tables}/raw_readings.parquet").select("ingest_seq").distinct().count()
+    assert append_observations(spark, tables, root=scratch).count() == 0
+    store = WeatherStore(spark, scratch, base=tables)
+    assert store.facts().count() == spark.read.parquet(f"{tables}/observation_facts.parquet").count() + n
+    once = sorted(tuple(r) for r in upsert_cities_job(spark, tables, root=scratch + "/dims").collect())
+    twice = sorted(tuple(r) for r in upsert_cities_job(spark, tables, root=scratch + "/dims").collect())
+    assert once == twice
