@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.units import epoch_to_wall_clock
-from stratus.sources.payloads import validate_payloads
+from stratus.sources.payloads import parse_payloads, validate_payloads
 from stratus.sources.tables import read_table
 
 
@@ -38,3 +38,28 @@ def city_name_history(spark: SparkSession, tables: str) -> DataFrame:
     return raw.groupBy("city_id", "city_name").agg(
         F.min(t).alias("first_seen"), F.max(t).alias("last_seen"), F.count(F.lit(1)).alias("n_readings")
     )
+
+
+def stale_locations(spark: SparkSession, tables: str, max_age_hours: float = 6.0) -> DataFrame:
+    """Poll locations without an accepted reply in the ``max_age_hours``
+    before the newest fetch of the table: ``location_ord, city,
+    last_accepted_at, last_status``.
+
+    ``last_accepted_at`` is null for a location that never got an accepted
+    reply (a misspelled city, say); ``last_status`` is the status of its
+    newest reply.  The newest fetch is one aggregate value; everything else
+    is a per-location aggregate joined to the poll list.
+    """
+    replies = parse_payloads(read_table(spark, tables, "weather_payloads"))
+    per_location = replies.groupBy("location_ord").agg(
+        F.max(F.when(F.col("accepted"), F.col("fetched_at"))).alias("last_accepted_at"),
+        F.max_by("status", F.struct("fetched_at", "ingest_seq")).alias("last_status"),
+    )
+    newest = read_table(spark, tables, "weather_payloads").agg(F.max("fetched_at")).first()[0]
+    locations = read_table(spark, tables, "poll_locations").select("location_ord", "city")
+    joined = locations.join(per_location, "location_ord", "left")
+    if newest is None:
+        return joined.select("location_ord", "city", "last_accepted_at", "last_status")
+    cutoff = F.lit(newest) - F.expr(f"make_dt_interval(0, 0, 0, {float(max_age_hours) * 3600})")
+    stale = F.col("last_accepted_at").isNull() | (F.col("last_accepted_at") < cutoff)
+    return joined.filter(stale).select("location_ord", "city", "last_accepted_at", "last_status")
