@@ -41,3 +41,17 @@ def test_http_transport_hides_its_key():
     # The key below is made up for the test.
     t = HttpTransport("http://weather.invalid/current", api_key="made-up-key")
     assert "made-up-key" not in repr(t)
+
+
+def test_landed_run_replaces_itself(spark, scratch):
+    from stratus.sources.fetch import land_payloads
+
+    locations = spark.createDataFrame([(1, "A", "IT"), (2, "B", "IT")], POLL_LOCATIONS)
+
+    def answer_all(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"status": [200] * len(rows), "body": ["{}"] * len(rows)})
+
+    first = land_payloads(fetch_payloads(locations, answer_all, run_id=3), scratch, run_id=3).count()
+    again = land_payloads(fetch_payloads(locations, answer_all, run_id=3), scratch, run_id=3)
+    assert first == again.count() == 2
+    assert sorted(r.ingest_seq for r in again.collect()) == [(3 << 32) + 1, (3 << 32) + 2]

@@ -102,3 +102,27 @@ def test_current_conditions_newest_by_dt_not_by_landing(spark):
 def test_current_conditions_ties_on_dt_go_to_later_landing(spark):
     rows = [(1, 200, reply(name="Old")), (2, 200, reply(name="New"))]
     assert [r.city for r in current_conditions(payloads_df(spark, rows)).collect()] == ["New"]
+
+
+def test_location_conditions_newest_reply_by_fetch_time(spark):
+    from datetime import datetime
+
+    from stratus.operators.conditions import location_conditions
+    from stratus.sources.schemas import PAYLOADS, POLL_LOCATIONS
+
+    locations = spark.createDataFrame([(1, "Milano", "IT"), (2, "Nowhere", "IT"), (3, "Silent", None)], POLL_LOCATIONS)
+    def t(h):
+        return datetime(2024, 12, 1, h, 10)
+
+    rows = [
+        (10, 1, t(1), 200, json.dumps(reply(main={"temp": 283.15, "temp_max": 284.15, "temp_min": 282.15, "humidity": 9}))),
+        (11, 1, t(2), 429, '{"cod":429,"message":"rate limit"}'),
+        (12, 1, t(0), 200, json.dumps(reply())),
+        (13, 2, t(1), 404, '{"cod":"404","message":"city not found"}'),
+        (14, 2, t(3), 200, json.dumps(reply(main={"temp": 290.15, "humidity": 1}))),
+        (14, 2, t(3), 200, json.dumps(reply(main={"temp": 290.15, "humidity": 1}))),
+    ]
+    out = {r.location_ord: r for r in location_conditions(locations, spark.createDataFrame(rows, PAYLOADS)).collect()}
+    assert (out[1].status, out[1].accepted, out[1].temperature) == (429, False, None)
+    assert (out[2].status, out[2].accepted, out[2].temperature, out[2].humidity) == (200, True, 17.0, 1)
+    assert (out[3].status, out[3].accepted, out[3].city) == (None, False, "Silent")
