@@ -26,11 +26,18 @@ def filter_period(analysis: DataFrame, start: Bound = None, end: Bound = None) -
     is its midnight, so an end date excludes the rest of that day).
 
     Defaults: 2024-01-01 to the day after today.  The range reaches the
-    Parquet scan of the fact table as a pushed filter.
+    Parquet scan of the fact table as a pushed filter; on rows that carry
+    ``obs_month`` (the stored analysis snapshot) it also prunes partitions.
     """
     lo = as_ntz_literal(DEFAULT_START if start is None else start)
     hi = as_ntz_literal(default_end() if end is None else end)
-    return analysis.filter(F.col("observation_time").between(lo, hi))
+    rows = analysis.filter(F.col("observation_time").between(lo, hi))
+    if "obs_month" in analysis.columns:
+        # Rows stored by the month of their time: the same bounds on that
+        # column let Spark skip every partition outside the period.
+        first, last = F.trunc(F.to_date(lo), "month"), F.trunc(F.to_date(hi), "month")
+        rows = rows.filter(F.col("obs_month").between(first, last))
+    return rows
 
 
 def _named(analysis: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def archive_backfill(
     counts = []
     for kind, (rows, schema, folder) in staged.items():
         path = f"{stage}/{kind}"
-        rows.write.mode("overwrite").partitionBy("day").parquet(path)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
         stage_schema = T.StructType(schema.fields + [T.StructField("day", T.DateType())])
         stored = spark.read.schema(stage_schema).parquet(path) if Files(spark).exists(path) else spark.createDataFrame([], stage_schema)
 

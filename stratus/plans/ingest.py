@@ -185,8 +185,8 @@ def rebuild_analysis_table(store: WeatherStore, version: int | None = None) -> D
     version = store.next_version() if version is None else version
     cities = dimension_columns(store.cities(below=version + 1), "city")
     conditions = dimension_columns(store.conditions(below=version + 1), "condition")
-    wide = denormalize(store.facts(), cities, conditions).sortWithinPartitions("observation_time")
-    store.write_version(wide, "analysis", version)
+    wide = denormalize(store.facts(), cities, conditions).withColumn("obs_month", F.trunc(F.to_date("observation_time"), "month"))
+    store.write_version(wide.sortWithinPartitions("obs_month", "observation_time"), "analysis", version, partition_by="obs_month")
     return store.analysis()
 
 

@@ -154,9 +154,17 @@ class WeatherStore:
         vs = [v for v in self.versions(name) if below is None or v < below]
         return vs[-1] if vs else None
 
-    def write_version(self, df: DataFrame, name: str, version: int) -> None:
-        """Write a whole snapshot; it becomes visible when its marker lands."""
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/v={version}")
+    def write_version(self, df: DataFrame, name: str, version: int, partition_by: str | None = None) -> None:
+        """Write a whole snapshot; it becomes visible when its marker lands.
+
+        Static overwrite replaces the whole version folder (a replay rewrites
+        it) and leaves the ``_SUCCESS`` marker readers wait for, whatever the
+        session's overwrite mode.
+        """
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.path(name)}/v={version}")
 
     def read_version(self, name: str, version: int, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path(name)}/v={version}")
@@ -178,12 +186,19 @@ class WeatherStore:
         """Newest committed condition dimension (with ``source_seq``)."""
         return self._dimension("condition_dim", CONDITION_DIM, below)
 
-    def analysis(self) -> DataFrame:
-        """Newest committed analysis snapshot."""
+    def analysis(self, with_date: bool = False) -> DataFrame:
+        """Newest committed analysis snapshot (19 columns).
+
+        The snapshot is partitioned by ``obs_month``, the first day of the
+        month of ``observation_time`` (a dozen folders a year, each large);
+        with ``with_date`` that column is kept, and
+        :func:`stratus.operators.analysis.filter_period` then prunes the
+        snapshot to the period's months.
+        """
+        schema = T.StructType(ANALYSIS.fields + [T.StructField("obs_month", T.DateType())])
         v = self.latest_version("analysis")
-        if v is None:
-            return self.spark.createDataFrame([], ANALYSIS)
-        return self.read_version("analysis", v, ANALYSIS)
+        rows = self.spark.createDataFrame([], schema) if v is None else self.read_version("analysis", v, schema)
+        return rows if with_date else rows.select(*ANALYSIS.fieldNames())
 
     def next_version(self) -> int:
         """One above every committed snapshot version of the store."""

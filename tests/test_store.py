@@ -66,3 +66,22 @@ def test_append_and_upsert_jobs_rerun_idempotently(spark, scratch, data_dir):
     once = sorted(tuple(r) for r in upsert_cities_job(spark, tables, root=scratch + "/dims").collect())
     twice = sorted(tuple(r) for r in upsert_cities_job(spark, tables, root=scratch + "/dims").collect())
     assert once == twice
+
+
+def test_period_reads_of_the_snapshot_prune_partitions(spark, scratch):
+    from stratus.operators.analysis import filter_period
+
+    store = WeatherStore(spark, scratch)
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        load_batch(store, _batch(spark), batch_id=1)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    period = filter_period(store.analysis(with_date=True), "2024-10-21", "2024-10-22")
+    plan = period._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(obs_month" in plan
+    assert period.count() == 2
+    assert filter_period(store.analysis(with_date=True), "2024-10-22", "2024-10-23").count() == 0
+    assert filter_period(store.analysis(with_date=True), "2024-11-01", "2024-12-01").count() == 0
+    assert store.analysis().columns[-1] == "clouds"
