@@ -44,6 +44,17 @@ def reject_reason(status: Column, body: Column, reply: Column) -> Column:
     )
 
 
+def spread_small_input(rows: DataFrame) -> DataFrame:
+    """Rows spread over the cluster's default parallelism when they arrive in
+    fewer partitions (a small file is one or two scan tasks), so CPU-heavy
+    parsing uses every core.  Inputs that already have enough partitions, and
+    streams, are returned unchanged: no extra shuffle at scale."""
+    if rows.isStreaming:
+        return rows
+    target = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(target) if rows.rdd.getNumPartitions() < target else rows
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Every landed row with its parsed ``reply``, ``reject_reason`` and
     ``accepted``; copies are still present.
@@ -55,7 +66,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     # The parsed reply is produced by a one-row generator so that it is a new
     # column of its own: filters on it then stay above the parse instead of
     # being rewritten into further from_json calls, and each body is parsed once.
-    parsed = payloads.select("*", F.explode(F.array(parse_reply(F.col("body")))).alias("reply"))
+    parsed = spread_small_input(payloads).select("*", F.explode(F.array(parse_reply(F.col("body")))).alias("reply"))
     reason = reject_reason(F.col("status"), F.col("body"), F.col("reply"))
     return parsed.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
 
