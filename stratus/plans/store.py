@@ -14,6 +14,9 @@ Layout under ``root`` (any Hadoop-compatible URI):
 The base tables (the folder the store starts from) are read in place and
 never copied: facts and raw rows are the base rows plus the appended layers,
 and version 0 of each dimension is the base dimension.
+
+A store has one writer at a time: the batch ingest (which takes the next free
+version) or one stream (which uses its micro-batch number plus one).
 """
 
 from __future__ import annotations
