@@ -5,6 +5,11 @@ computed with ``avg`` can flip its second decimal between runs.  Readings in
 this domain carry at most four decimals, so every measure is summed as a
 scaled integer (``value * 10^4``), which is exact and order independent, and
 the rounding to two decimals is done with integer arithmetic, halves to even.
+
+The scaled sums are bigint, so a group can hold about 10^13 readings of 60 °C
+(10^12 of humidity 100) before the sum overflows; with ANSI mode on (the
+default) that raises instead of wrapping.  A bigint buffer also keeps the
+aggregate a hash aggregate, which a wide decimal buffer would not.
 """
 
 from __future__ import annotations
