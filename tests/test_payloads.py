@@ -126,3 +126,17 @@ def test_location_conditions_newest_reply_by_fetch_time(spark):
     assert (out[1].status, out[1].accepted, out[1].temperature) == (429, False, None)
     assert (out[2].status, out[2].accepted, out[2].temperature, out[2].humidity) == (200, True, 17.0, 1)
     assert (out[3].status, out[3].accepted, out[3].city) == (None, False, "Silent")
+
+
+def test_a_hot_group_of_copies_collapses_map_side(spark):
+    from stratus.operators.conditions import current_conditions
+
+    hot = [(1, 200, reply(name="Hot"))] * 3000
+    rest = [(i, 200, reply(id=i, name=f"City{i}")) for i in range(2, 1002)]
+    df = payloads_df(spark, hot + rest).repartition(16)
+    report = validation_report(df)
+    assert report.count() == 1001
+    assert report.filter("ingest_seq = 1").count() == 1
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "partial_first" in plan
+    assert current_conditions(df).filter("city = 'Hot'").count() == 1
