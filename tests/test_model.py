@@ -55,3 +55,47 @@ def test_denormalize_drops_null_and_unknown_keys(spark):
     out = denormalize(facts, cities, conditions)
     assert [r.observation_id for r in out.collect()] == [1, 1]
     assert out.columns[:4] == ["observation_id", "observation_time", "city_id", "city_name"]
+
+
+def test_hot_city_join_is_split_when_not_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    n = 30000
+    facts = spark.range(n).select(
+        F.col("id").alias("observation_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 500 + 2).cast("bigint").alias("city_id"),
+        F.lit(800).cast("bigint").alias("weather_id"),
+        *[F.lit(1.5).alias(c) for c in ("temperature", "temp_feels_like", "temp_min", "temp_max")],
+        F.lit(50).alias("humidity"), F.lit(2.0).alias("wind_speed"), F.lit(90).alias("wind_deg"),
+        F.lit(0.0).alias("rain"), F.lit(0.0).alias("clouds"),
+        F.lit("2024-05-01 00:00:00").cast("timestamp_ntz").alias("observation_time"),
+    )
+    cities = spark.range(1, 503).select(F.col("id").alias("city_id"), F.concat(F.lit("c"), F.col("id")).alias("city_name"),
+                                        F.lit("IT").alias("country"), F.lit(1.0).alias("latitude"), F.lit(2.0).alias("longitude"))
+    conditions = spark.createDataFrame([(800, "Clear", "clear sky")], CONDITION_DIM)
+    expected = denormalize(facts, cities, conditions).groupBy("city_name").count().collect()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = denormalize(facts, cities, conditions)
+        got = joined.groupBy("city_name").count().collect()
+        plain = joined.select("observation_id", "city_name")
+        plain.collect()
+        final_plan = plain._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+    assert "SortMergeJoin(skew=true)" in final_plan
