@@ -121,3 +121,37 @@ def test_long_form_reports_hold_the_single_answers(spark, data_dir):
     dashboard = reports.dashboard_datasets_rows(spark, tables).collect()
     share = {json.loads(r.row)["weather_condition"]: json.loads(r.row)["count"] for r in dashboard if r.question == "condition_share"}
     assert share == {r.weather_condition: r["count"] for r in analysis.condition_share(spark, tables).collect()}
+
+
+source_row = st.tuples(
+    st.integers(1, 5),
+    st.sampled_from(["A", "a", "B ", None]),
+    st.sampled_from(["IT", "it", None]),
+    st.one_of(st.none(), st.integers(-9000, 9000).map(lambda i: i / 100)),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(source_row, min_size=1, max_size=25), st.randoms(use_true_random=False))
+def test_upsert_parts_in_any_order_equal_one_merge(spark, rows, rnd):
+    from stratus.operators.model import dimension_columns, upsert_latest
+    from stratus.sources.schemas import CITY_DIM
+
+    values = ["city_name", "country", "latitude", "longitude"]
+    seq_rows = [(i + 1, cid, name, country, lat, 0.0) for i, (cid, name, country, lat) in enumerate(rows)]
+    schema = "ingest_seq bigint, city_id bigint, city_name string, country string, latitude double, longitude double"
+    target = spark.createDataFrame([(1, "Old", "IT", 1.0, 1.0), (9, "Keep", "FR", 2.0, 2.0)], CITY_DIM)
+    whole = upsert_latest(target, spark.createDataFrame(seq_rows, schema), "city_id", values)
+    parts = [seq_rows[i::3] for i in range(3)]
+    rnd.shuffle(parts)
+    state = target
+    for part in parts:
+        if part:
+            state = upsert_latest(state, spark.createDataFrame(part, schema), "city_id", values)
+    as_set = lambda df: sorted(tuple(r) for r in dimension_columns(df, "city").collect())
+    assert as_set(state) == as_set(whole)
+    last = {}
+    for seq, cid, name, country, lat, lon in seq_rows:
+        last[cid] = (cid, name, country, lat, lon)
+    expected = {1: (1, "Old", "IT", 1.0, 1.0), 9: (9, "Keep", "FR", 2.0, 2.0), **last}
+    assert as_set(whole) == sorted(expected.values(), key=lambda r: r[0])
