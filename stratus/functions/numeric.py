@@ -61,15 +61,6 @@ def mean_exact(col: Column | str) -> Column:
     return F.when(n > 0, total.cast("double") / (n * SCALE).cast("double"))
 
 
-def round_2dp(col: Column) -> Column:
-    """Round a double to 2 decimals, halves to even, on its decimal value.
-
-    The double is read as its shortest decimal form, so 1.985 rounds to 1.98
-    and 1.975 to 1.98, as written; -0.0 becomes 0.0.
-    """
-    return F.bround(col.cast("decimal(30,10)"), 2).cast("double") + F.lit(0.0)
-
-
 def pct_1dp(count: Column, total: Column) -> Column:
     """``count * 100 / total`` rounded to one decimal, halves to even."""
     return half_even_div(count * 1000, total).cast("double") / 10.0
