@@ -58,9 +58,9 @@ def payload_stream(spark: SparkSession, source: str, file_glob: str | None = Non
     return reader.parquet(source)
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def _run(writer, checkpoint: str, available_now: bool = True, interval: str = "1 hour"):
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
     if available_now:
         query.awaitTermination()
@@ -82,13 +82,25 @@ def _unstage(store: WeatherStore, batch_id: int) -> None:
 # ---- ingest branches ------------------------------------------------------
 
 
-def run_ingest_stream(store: WeatherStore, stream: DataFrame, checkpoint: str, available_now: bool = True):
+def run_ingest_stream(store: WeatherStore, stream: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "1 hour"):
     """Run the hourly ingest over ``stream`` into ``store``, one load per micro-batch."""
 
     def load(batch: DataFrame, epoch: int) -> None:
         load_batch(store, batch, batch_id=epoch, version=epoch + 1)
 
-    return _run(stream.writeStream.foreachBatch(load), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(load), checkpoint, available_now, interval)
+
+
+def start_ingest_stream(
+    spark: SparkSession, root: str, source: str, base: str | None = None, interval: str = "1 hour", max_files_per_trigger: int | None = None
+):
+    """Start the ingest as a long-running query over landing folder ``source``
+    into the store at ``root``, one micro-batch per ``interval``; returns the
+    running ``StreamingQuery`` (stop it with ``query.stop()``; a restart with
+    the same ``root`` resumes from its checkpoint)."""
+    store = WeatherStore(spark, root, base=base)
+    stream = payload_stream(spark, source, None, max_files_per_trigger)
+    return run_ingest_stream(store, stream, store.path("_checkpoints/ingest"), available_now=False, interval=interval)
 
 
 def hourly_ingest_stream(

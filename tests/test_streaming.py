@@ -68,3 +68,14 @@ def test_running_views_survive_restart(spark, scratch):
     assert {r.weather_condition: r["count"] for r in cnt.collect()} == {"Clear": 3, "Rain": 1}
     assert {r.city_name: r.avg_temperature for r in met.collect()} == {"Ten": 24.35, "Twenty": 20.0, "Thirty": 40.0}
     assert [(r.ingest_seq, r.temperature) for r in spk.collect()] == [(1, 41.85)]
+
+
+def test_long_running_ingest_starts_drains_and_stops(spark, scratch):
+    landing = f"{scratch}/landing"
+    _land(spark, landing, _rows()[:4], 0)
+    query = streaming.start_ingest_stream(spark, f"{scratch}/live", landing, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.observation_id for r in appended_facts(WeatherStore(spark, f"{scratch}/live")).collect()) == [1, 2, 4]
