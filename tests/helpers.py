@@ -42,7 +42,8 @@ def analysis_df(spark, rows: list[dict]):
 
 
 def reply(**overrides) -> dict:
-    """A well-formed current-weather reply; keys set to ``...`` are removed."""
+    """A well-formed current-weather reply, made up for the tests; keys set
+    to ``...`` are removed."""
     body = {
         "coord": {"lon": 9.0, "lat": 45.0},
         "weather": [{"id": 800, "main": "Clear", "description": "clear sky", "icon": "01d"}],

@@ -15,6 +15,7 @@ def _report(spark, rows):
 
 
 def test_each_bad_row_is_rejected_on_its_own(spark):
+    # Every body below is made up for the test; the bad ones are corrupted on purpose.
     good = reply()
     truncated = json.dumps(reply())[:120]
     rows = [
@@ -111,9 +112,11 @@ def test_location_conditions_newest_reply_by_fetch_time(spark):
     from stratus.sources.schemas import PAYLOADS, POLL_LOCATIONS
 
     locations = spark.createDataFrame([(1, "Milano", "IT"), (2, "Nowhere", "IT"), (3, "Silent", None)], POLL_LOCATIONS)
+
     def t(h):
         return datetime(2024, 12, 1, h, 10)
 
+    # Replies and error bodies below are made up for the test.
     rows = [
         (10, 1, t(1), 200, json.dumps(reply(main={"temp": 283.15, "temp_max": 284.15, "temp_min": 282.15, "humidity": 9}))),
         (11, 1, t(2), 429, '{"cod":429,"message":"rate limit"}'),

@@ -9,6 +9,7 @@ from stratus.plans.store import WeatherStore
 
 
 def _batch(spark):
+    # Replies below are made up for the test, including a deliberately bad one.
     rows = [
         (1, 200, reply(id=10, name="Ten", dt=1729520151)),
         (2, 200, reply(id=10, name="Ten renamed", dt=1729523751)),

@@ -11,6 +11,7 @@ from stratus.streaming import ingest as streaming
 
 
 def _rows():
+    # Replies below are made up for the test; "oops" and "n/a" are corrupted on purpose.
     return [
         (1, 200, reply(id=10, name="Ten", dt=2000, main={"temp": 315.0, "humidity": 10})),
         (2, 200, reply(id=10, name="Ten", dt=1000, main={"temp": 280.0, "humidity": 20})),
