@@ -13,7 +13,8 @@ from stratus.sources.schemas import POLL_LOCATIONS
 
 def test_fetch_one_reply_per_location(spark):
     def fake_transport(rows: pd.DataFrame) -> pd.DataFrame:
-        """Stands in for the service: one city answers, one is unknown, one fails."""
+        """Stands in for the service with replies made up for the test: one city
+        answers, one is unknown, one fails."""
         statuses, bodies = [], []
         for city in rows["city"]:
             if city == "Milano":
