@@ -51,21 +51,23 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m stratus", description="Run one weather job over a tables folder.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables", help="folder holding <table>.parquet for the weather tables")
-    parser.add_argument("--out", help="where to write the result (default: show it)")
+    parser.add_argument("--out", help="where to write the result, or what the job stores (default: show the result)")
     parser.add_argument("--format", choices=["parquet", "csv", "show"], default=None)
     parser.add_argument("--start")
     parser.add_argument("--end")
     parser.add_argument("--run-date")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="default: the one given to spark-submit")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
     kwargs = {k: v for k, v in (("start", args.start), ("end", args.end), ("run_date", args.run_date)) if v and k in accepted}
+    stores = [k for k in ("out", "root") if k in accepted and args.out]  # the job itself writes there
+    kwargs |= dict.fromkeys(stores, args.out)
     result = job(spark, args.tables, **kwargs)
     fmt = args.format or ("parquet" if args.out else "show")
-    if fmt == "show" or not args.out:
+    if fmt == "show" or not args.out or stores:
         result.show(50, truncate=False)
     elif fmt == "csv":
         reports.write_csv(result, args.out)

@@ -20,10 +20,11 @@ def kelvin_to_celsius(kelvin: Column) -> Column:
     absent value) gives null.  -0.0 is written as 0.0.
     """
     k = kelvin.cast("double")
-    celsius = F.bround(k.cast("decimal(24,8)") - F.lit(KELVIN_OFFSET).cast("decimal(10,2)"), 2)
+    exact = F.bround(k.try_cast("decimal(24,8)") - F.lit(KELVIN_OFFSET).cast("decimal(10,2)"), 2)
+    celsius = F.coalesce(exact.cast("double"), k - F.lit(float(KELVIN_OFFSET)))  # beyond the decimal's range
     return (
         F.when(k.isNull() | F.isnan(k) | (k == 0), F.lit(None).cast("double"))
-        .otherwise(celsius.cast("double") + F.lit(0.0))
+        .otherwise(celsius + F.lit(0.0))
     )
 
 

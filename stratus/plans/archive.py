@@ -137,10 +137,12 @@ def archive_backfill(
     return spark.createDataFrame(counts, COUNTS)
 
 
-def archive_recent_days(spark: SparkSession, tables: str, days: int = 31, out: str | None = None) -> DataFrame:
-    """Backfill both archives for the ``days`` days ending on the latest
-    observation date of the fact table (a catch-up after an outage)."""
-    latest = read_table(spark, tables, "observation_facts").agg(F.max(F.to_date("observation_time"))).first()[0]
-    if latest is None:
+def archive_history(spark: SparkSession, tables: str, first_day="2024-01-01", out: str | None = None) -> DataFrame:
+    """Backfill both archives from ``first_day``, by default the first day of
+    the service, to the latest day of the fact table or the raw rows."""
+    facts = read_table(spark, tables, "observation_facts").agg(F.max(F.unix_date(F.to_date("observation_time")))).first()[0]
+    raw = read_table(spark, tables, "raw_readings").agg(F.max(F.floor(F.col("observation_time") / 86400))).first()[0]
+    latest = max((d for d in (facts, raw) if d is not None), default=None)
+    if latest is None or date(1970, 1, 1) + timedelta(days=latest) < as_date(first_day):
         return spark.createDataFrame([], COUNTS)
-    return archive_backfill(spark, tables, latest - timedelta(days=days - 1), latest, out)
+    return archive_backfill(spark, tables, first_day, date(1970, 1, 1) + timedelta(days=latest), out)

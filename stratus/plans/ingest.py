@@ -62,17 +62,17 @@ def _existing_keys(
     key: str,
     lo: int,
     hi: int,
-    dates: list,
+    days: tuple[int, int],
     batch_id: int,
 ) -> DataFrame | None:
     """Keys already stored in ``[lo, hi]``, other batches only; the bounds
-    reach the Parquet scans as pushed filters and the dates prune partitions."""
+    reach the Parquet scans as pushed filters and the days prune partitions."""
     parts = []
     if base is not None:
         parts.append(base.filter(F.col(key).between(lo, hi)).select(key))
     if layer is not None:
         parts.append(
-            layer.filter(F.col("obs_date").isin(dates) & (F.col("batch_id") != batch_id) & F.col(key).between(lo, hi)).select(key)
+            layer.filter(F.unix_date("obs_date").between(*days) & (F.col("batch_id") != batch_id) & F.col(key).between(lo, hi)).select(key)
         )
     if not parts:
         return None
@@ -86,14 +86,16 @@ def _anti(rows: DataFrame, keys: DataFrame | None, key: str) -> DataFrame:
     return rows if keys is None else rows.join(keys, key, "left_anti")
 
 
-def batch_bounds(accepted: DataFrame) -> tuple[int, int, list] | None:
-    """Smallest and greatest ``ingest_seq`` and the UTC dates of a batch."""
+def batch_bounds(accepted: DataFrame) -> tuple[int, int, tuple[int, int]] | None:
+    """Smallest and greatest ``ingest_seq`` of a batch, and
+    its first and last UTC day as numbers: a stray reply can lie beyond the years
+    that Python's dates hold."""
     stats = with_obs_date(accepted).agg(
-        F.min("ingest_seq").alias("lo"), F.max("ingest_seq").alias("hi"), F.collect_set("obs_date").alias("dates")
+        F.min("ingest_seq").alias("lo"), F.max("ingest_seq").alias("hi"), F.min(F.unix_date("obs_date")).alias("first"), F.max(F.unix_date("obs_date")).alias("last")
     ).first()
     if stats["lo"] is None:
         return None
-    return stats["lo"], stats["hi"], list(stats["dates"])
+    return stats["lo"], stats["hi"], (stats["first"], stats["last"])
 
 
 def quarantine_batch(store: WeatherStore, staged: DataFrame, batch_id: int) -> None:
@@ -108,9 +110,9 @@ def quarantine_batch(store: WeatherStore, staged: DataFrame, batch_id: int) -> N
 def land_raw_batch(store: WeatherStore, accepted: DataFrame, batch_id: int, bounds) -> None:
     """Append the batch's raw rows (by name, Kelvin and epoch seconds kept)
     that the store does not hold yet."""
-    lo, hi, dates = bounds
+    lo, hi, days = bounds
     base = read_table(store.spark, store.base, "raw_readings") if store.base else None
-    keys = _existing_keys(base, store.appended_raw(), "ingest_seq", lo, hi, dates, batch_id)
+    keys = _existing_keys(base, store.appended_raw(), "ingest_seq", lo, hi, days, batch_id)
     new_raw = _anti(with_obs_date(accepted), keys, "ingest_seq")
     store.write_layer(new_raw.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "raw_readings")
 
@@ -123,9 +125,9 @@ def upsert_dimensions_batch(store: WeatherStore, accepted: DataFrame, version: i
 
 def append_facts_batch(store: WeatherStore, accepted: DataFrame, batch_id: int, bounds) -> None:
     """Append the batch's facts whose ``observation_id`` the store does not hold."""
-    lo, hi, dates = bounds
+    lo, hi, days = bounds
     base = read_table(store.spark, store.base, "observation_facts") if store.base else None
-    keys = _existing_keys(base, store.appended_facts(), "observation_id", lo, hi, dates, batch_id)
+    keys = _existing_keys(base, store.appended_facts(), "observation_id", lo, hi, days, batch_id)
     facts = with_fact_date(facts_from_raw(accepted, deduplicate=False))
     store.write_layer(_anti(facts, keys, "observation_id").withColumn("batch_id", F.lit(batch_id).cast("bigint")), "observation_facts")
 
@@ -238,10 +240,10 @@ def append_observations(spark: SparkSession, tables: str, root: str | None = Non
     batch_id = new_batch_id() if batch_id is None else batch_id
     raw = read_table(spark, tables, "raw_readings").dropDuplicates(["ingest_seq"])
     facts = with_fact_date(facts_from_raw(raw, deduplicate=False))
-    stats = facts.agg(F.min("observation_id"), F.max("observation_id"), F.collect_set("obs_date")).first()
+    stats = facts.agg(F.min("observation_id"), F.max("observation_id"), F.min(F.unix_date("obs_date")), F.max(F.unix_date("obs_date"))).first()
     if stats[0] is not None:
         keys = _existing_keys(
-            read_table(spark, tables, "observation_facts"), store.appended_facts(), "observation_id", stats[0], stats[1], list(stats[2]), batch_id
+            read_table(spark, tables, "observation_facts"), store.appended_facts(), "observation_id", stats[0], stats[1], (stats[2], stats[3]), batch_id
         )
         new = _anti(facts, keys, "observation_id")
         store.write_layer(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "observation_facts")

@@ -57,6 +57,10 @@ class Files:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def is_folder(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
     def children(self, path: str) -> list[str]:
         p, fs = self._fs(path)
         if not fs.exists(p):

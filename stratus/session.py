@@ -17,16 +17,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "stratus", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "stratus", **conf: str) -> SparkSession:
     """A session with adaptive execution, skew-join splitting and RocksDB state.
 
-    On a cluster, set ``spark.sql.shuffle.partitions`` so that a shuffle
+    Without ``master``, the one given to ``spark-submit`` holds. On a cluster, set ``spark.sql.shuffle.partitions`` so that a shuffle
     partition stays near 128-256 MB at the data size, and set
     ``spark.checkpoint.dir`` to a shared folder.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
     settings.update(conf)
     for k, v in settings.items():

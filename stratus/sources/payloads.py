@@ -2,7 +2,7 @@
 
 Every body is parsed once with ``from_json`` against the declared reply
 schema.  A body whose values do not fit the schema (text where a number is
-due, truncated JSON, HTML, a JSON array) lands in the corrupt-record column,
+due, truncated JSON, HTML, two objects) gives null,
 so a bad reply is rejected on its own and never affects another row.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.sources.schemas import CORRUPT_COLUMN, RAW_COLUMNS, REPLY_SCHEMA_CHECKED
+from stratus.sources.schemas import CORRUPT_COLUMN, RAW_COLUMNS, REPLY_LIST_SCHEMA
 from stratus.functions.units import epoch_to_utc_date
 
 JSON_WHITESPACE = " \t\r\n"
@@ -26,8 +26,16 @@ REASON_NO_DT = "missing dt"
 
 
 def parse_reply(body: Column) -> Column:
-    """The reply body parsed against the declared schema, corrupt text kept aside."""
-    return F.from_json(body, REPLY_SCHEMA_CHECKED, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    """The reply body parsed against the declared schema; null unless it is exactly one object that fits.
+
+    The body is parsed as the only element of a list, so that text after the
+    first object doesn't go unnoticed.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit('{"replies":['), body, F.lit("]}")), REPLY_LIST_SCHEMA, options)
+    # Bound as a lambda variable, the parsed list is made once.
+    one = F.transform(F.array(listed), lambda x: F.when(x[CORRUPT_COLUMN].isNull() & (F.size(x["replies"]) == 1), F.get(x["replies"], F.lit(0))))
+    return F.get(one, F.lit(0))
 
 
 def reject_reason(status: Column, body: Column, reply: Column) -> Column:
@@ -37,24 +45,13 @@ def reject_reason(status: Column, body: Column, reply: Column) -> Column:
     return (
         F.when(status.isNull() | (status != 200), F.lit(REASON_STATUS))
         .when(body.isNull() | (text == ""), F.lit(REASON_EMPTY))
-        .when(~one_object | reply.isNull() | reply.getField(CORRUPT_COLUMN).isNotNull(), F.lit(REASON_CORRUPT))
+        .when(~one_object | reply.isNull(), F.lit(REASON_CORRUPT))
         .when(reply.getField("main").isNull(), F.lit(REASON_NO_MAIN))
         .when(reply.getField("wind").isNull(), F.lit(REASON_NO_WIND))
         .when(reply.getField("dt").isNull(), F.lit(REASON_NO_DT))
     )
 
 
-def spread_small_input(rows: DataFrame) -> DataFrame:
-    """Rows spread over the cluster's default parallelism when they arrive in
-    fewer partitions (a small file is one or two scan tasks), so CPU-heavy
-    parsing uses every core.  Inputs that already have enough partitions, and
-    streams, are returned unchanged: no extra shuffle at scale."""
-    if rows.isStreaming:
-        return rows
-    target = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(target) if rows.rdd.getNumPartitions() < target else rows
-
-
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Every landed row with its parsed ``reply``, ``reject_reason`` and
     ``accepted``; copies are still present.
@@ -66,7 +63,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     # The parsed reply is produced by a one-row generator so that it is a new
     # column of its own: filters on it then stay above the parse instead of
     # being rewritten into further from_json calls, and each body is parsed once.
-    parsed = spread_small_input(payloads).select("*", F.explode(F.array(parse_reply(F.col("body")))).alias("reply"))
+    parsed = payloads.select("*", F.explode(F.array(parse_reply(F.col("body")))).alias("reply"))
     reason = reject_reason(F.col("status"), F.col("body"), F.col("reply"))
     return parsed.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
 

@@ -74,7 +74,7 @@ REPLY_SCHEMA = T.StructType(
 )
 
 # The same, with a column that receives the text of a body that does not fit it.
-REPLY_SCHEMA_CHECKED = T.StructType(REPLY_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+REPLY_LIST_SCHEMA = T.StructType([T.StructField("replies", T.ArrayType(REPLY_SCHEMA)), T.StructField(CORRUPT_COLUMN, T.StringType())])
 
 PAYLOADS = T.StructType(
     [

@@ -36,7 +36,7 @@ from stratus.plans.ingest import (
     quarantine_batch,
     stage_payloads,
 )
-from stratus.plans.store import WeatherStore
+from stratus.plans.store import Files, WeatherStore
 from stratus.session import run_folder
 from stratus.sources.payloads import one_per_reply, parse_payloads
 from stratus.sources.schemas import PAYLOADS, RAW_COLUMNS
@@ -47,9 +47,12 @@ PAYLOAD_FILE = "weather_payloads.parquet"
 def payload_stream(spark: SparkSession, source: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed replies in folder ``source`` as a stream with the declared schema.
 
-    ``file_glob`` limits the stream to matching file names (the tables folder
-    holds other tables); ``max_files_per_trigger`` bounds a micro-batch.
+    ``file_glob`` names the table's file in a folder that holds other tables
+    too; if the table is itself a folder of part files, the stream reads that
+    folder. ``max_files_per_trigger`` bounds a micro-batch.
     """
+    if file_glob and Files(spark).is_folder(f"{source.rstrip('/')}/{file_glob}"):
+        source, file_glob = f"{source.rstrip('/')}/{file_glob}", None
     reader = spark.readStream.schema(PAYLOADS)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

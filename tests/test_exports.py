@@ -49,7 +49,7 @@ def test_backfill_matches_daily_archives(spark, scratch):
                    ("raw", "2024-03-01", 0), ("raw", "2024-03-02", 0), ("raw", "2024-03-03", 1)]
     for day, n in (("2024-03-01", 1), ("2024-03-02", 0), ("2024-03-03", 2)):
         assert spark.read.parquet(f"{out}/analysis_data/ad_{day}").count() == n
-    recent = sorted((r.archive, r.row_count) for r in archive.archive_recent_days(spark, tables, days=1, out=out).collect())
+    recent = sorted((r.archive, r.row_count) for r in archive.archive_history(spark, tables, "2024-03-03", out=out).collect())
     assert recent == [("analysis", 2), ("raw", 1)]
 
 

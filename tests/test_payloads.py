@@ -143,3 +143,26 @@ def test_a_hot_group_of_copies_collapses_map_side(spark):
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "partial_first" in plan
     assert current_conditions(df).filter("city = 'Hot'").count() == 1
+
+
+GOOD_BODY = '{"main":{"temp":280.0},"wind":{"speed":1.0},"dt":1700000000,"id":1}'
+
+
+def _landed_bodies(spark, bodies):
+    rows = [(i, 1, None, 200, b) for i, b in enumerate(bodies)]
+    return spark.createDataFrame(rows, "ingest_seq long, location_ord long, fetched_at timestamp, status int, body string")
+
+
+def test_bodies_that_are_not_one_valid_object_are_corrupt(spark):
+    # Deliberately malformed replies, made up for this test.
+    bad = [
+        GOOD_BODY + GOOD_BODY,
+        GOOD_BODY + "," + GOOD_BODY,
+        GOOD_BODY.replace("280.0", '"NaN"'),
+        GOOD_BODY.replace("280.0", '"Infinity"'),
+        GOOD_BODY.replace("280.0", "NaN"),
+        GOOD_BODY.replace('"', "'"),
+    ]
+    report = {r.ingest_seq: r.reject_reason for r in validation_report(_landed_bodies(spark, [GOOD_BODY, *bad])).collect()}
+    assert report[0] is None
+    assert all(report[i] == "corrupt or mistyped json" for i in range(1, len(bad) + 1)), report
