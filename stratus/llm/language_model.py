@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from stratus.llm.common import read_corpus_table, written
 from stratus.llm.languages import in_fold
 
-CONTEXTS = (0, 1, 2, 3, 4, 5)  # numbers of preceding bytes that predict the next
+CONTEXTS = (1, 2, 3, 4, 5)  # numbers of preceding bytes that predict the next
 ORDERS = len(CONTEXTS)
 RUN = 6  # bytes of a run: the longest context and the byte it predicts
-SLOT_BITS = 22
+SLOT_BITS = 21
 SLOTS = 1 << SLOT_BITS
 FREQUENT_WORDS = 1 << 16
 BLOCK = 1 << 20  # bytes predicted at a time
@@ -219,9 +219,11 @@ def _learned_mixers(runs: DataFrame, counts: np.ndarray) -> pd.DataFrame:
 
 def fit_byte_model(runs: DataFrame) -> ByteModel:
     """Learns from (key, n) byte runs; the tasks' mixers are averaged by the bits they saw."""
-    rows = _table_counts(runs).toPandas()
+    rows = _table_counts(runs).select(F.col("slot").cast("int"), F.col("zeros").cast("float"), F.col("ones").cast("float")).toArrow()
     counts = np.zeros((2, SLOTS), np.float32)
-    counts[:, rows["slot"].to_numpy()] = rows[["zeros", "ones"]].to_numpy().T
+    for side, name in enumerate(("zeros", "ones")):
+        counts[side, rows["slot"].to_numpy()] = rows[name].to_numpy()
+    del rows
     learned = _learned_mixers(runs, counts)
     events = np.sum(list(learned["events"]), axis=0) if len(learned) else np.zeros(ORDERS + 1)
     weights = np.sum(list(learned["weights"]), axis=0).reshape(ORDERS + 1, ORDERS) if len(learned) else np.zeros((ORDERS + 1, ORDERS))
