@@ -255,15 +255,15 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
         costs: dict[bytes, float] = {}
         known: dict[bytes, tuple[float, int]] = {}  # log of the count and 0, or 0 and the hash of a word that isn't frequent
 
-        def learn(texts: list[bytes]) -> None:
-            """Adds what the texts need to both dictionaries."""
-            new = list({p for t in texts for p in _pieces(t)}.difference(costs))
+        def learn(pieces: list[list[bytes]], words_of: list[list[bytes]]) -> None:
+            """Adds what some texts need to both dictionaries."""
+            new = list(set().union(*pieces).difference(costs))
             bits = np.zeros(len(new))
             for numbers, runs in _runs(new):
                 distinct_runs, at = np.unique(runs, return_inverse=True)
                 bits += np.bincount(numbers, model.bits(distinct_runs)[at], len(new))
             costs.update(zip(new, bits.tolist(), strict=True))
-            words = list({w for t in texts for w in _words(t)}.difference(known))
+            words = list(set().union(*words_of).difference(known))
             keys = _hashes(words)
             at = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
             hit = frequent[at] == keys if len(frequent) else np.zeros(len(keys), bool)
@@ -277,11 +277,12 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
                     costs.clear()
                     known.clear()
                 part = data[start : start + 500]
-                learn(part)
-                for text in part:
-                    found = [known[w] for w in _words(text)]
+                cut, spoken = [_pieces(t) for t in part], [_words(t) for t in part]
+                learn(cut, spoken)
+                for text, pieces, words in zip(part, cut, spoken, strict=True):
+                    found = [known[w] for w in words]
                     others = [key for _, key in found if key]
-                    rows.append((len(text), len(found), len(found) - len(others), sum(x for x, _ in found), others, sum(map(costs.__getitem__, _pieces(text)))))
+                    rows.append((len(text), len(found), len(found) - len(others), sum(x for x, _ in found), others, sum(map(costs.__getitem__, pieces))))
             out = pd.DataFrame(rows, columns=["n_bytes", "n_tokens", "known", "logs", "others", "bits"])
             yield out.assign(doc_id=batch["doc_id"].to_numpy())
 
