@@ -1,15 +1,15 @@
 """Exact rounding and exact means as JVM-side column expressions.
 
 Floating-point sums depend on how rows are split into partitions, so a mean
-computed with ``avg`` can flip its second decimal between runs.  Readings in
-this domain carry at most four decimals, so every measure is summed as a
-scaled integer (``value * 10^4``), which is exact and order independent, and
-the rounding to two decimals is done with integer arithmetic, halves to even.
-
-The scaled sums are bigint, so a group can hold about 10^13 readings of 60 °C
-(10^12 of humidity 100) before the sum overflows; with ANSI mode on (the
-default) that raises instead of wrapping.  A bigint buffer also keeps the
-aggregate a hash aggregate, which a wide decimal buffer would not.
+computed with ``avg`` can flip its second decimal between runs. Here every
+measure is summed as two integers, one counting 1/10^4 units and one the rest in
+1/10^12 units. That is exact for twelve decimals and order independent, and the
+sums are bigints, which aggregate without boxed decimals. Only the mean of a
+group is computed on decimals, halves rounded to even.
+
+Values of a million or more in size, infinite ones included, are no measurements
+and take no part in a mean. A group can hold 10^12 readings of 100 units before a
+sum overflows.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Readings are stored with at most this many decimals.
 SCALE_DIGITS = 4
 SCALE = 10**SCALE_DIGITS
+REST = 10**8  # parts of 1/10^4 unit in which the rest is counted
+LARGEST = 1e6
 
 
 def not_nan(col: Column | str) -> Column:
@@ -28,9 +29,20 @@ def not_nan(col: Column | str) -> Column:
     return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
 
 
+def _measure(col: Column | str) -> Column:
+    value = not_nan(col)
+    return F.when(F.abs(value) < LARGEST, value)
+
+
 def scaled(col: Column | str) -> Column:
-    """A measure as an exact integer count of 1/10^4 units; null for null or NaN."""
-    return F.rint(not_nan(col) * SCALE).cast("bigint")
+    """A measure as an integer count of 1/10^4 units; null if it is none."""
+    return F.rint(_measure(col) * SCALE).cast("bigint")
+
+
+def exact_sums(col: Column | str) -> list[Column]:
+    """Aggregates ``whole``, ``rest`` and ``n``: a measure's sum in 1/10^4 and 1/10^12 units, and the number of values."""
+    rest = F.rint((_measure(col) - scaled(col) / F.lit(float(SCALE))) * float(SCALE * REST)).cast("bigint")
+    return [F.sum(scaled(col)).alias("whole"), F.sum(rest).alias("rest"), F.count(scaled(col)).alias("n")]
 
 
 def half_even_div(num: Column, den: Column) -> Column:
@@ -38,27 +50,35 @@ def half_even_div(num: Column, den: Column) -> Column:
 
     ``den`` must be positive.  Works for negative numerators.
     """
+    num, den = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
     r = F.pmod(num, den)
-    q = ((num - r).cast("decimal(38,0)") / den.cast("decimal(38,0)")).cast("bigint")
+    q = ((num - r) / den).cast("bigint")
     up = (r * 2 > den) | ((r * 2 == den) & (F.pmod(q, F.lit(2)) == 1))
     return q + F.when(up, F.lit(1)).otherwise(F.lit(0))
 
 
+def _total(whole: Column, rest: Column) -> Column:
+    return (whole.cast("decimal(20,0)") * F.lit(REST).cast("decimal(10,0)") + rest.cast("decimal(20,0)")).cast("decimal(38,0)")
+
+
+def mean_2dp_of(whole: Column, rest: Column, n: Column) -> Column:
+    """The mean that ``exact_sums`` give, rounded to 2 decimals with halves to
+    even; null when there is no value.  Never returns -0.0."""
+    count = F.when(n > 0, n).cast("decimal(20,0)")
+    return half_even_div(_total(whole, rest), count * F.lit(SCALE * REST // 100).cast("decimal(12,0)")).cast("double") / 100.0
+
+
 def mean_2dp(col: Column | str) -> Column:
-    """Aggregate: exact mean of non-null, non-NaN values, rounded to 2 decimals
-    with halves to even; null when there is no value.  Never returns -0.0."""
-    total = F.sum(scaled(col))
-    n = F.count(scaled(col))
-    rounded = half_even_div(total, n * (SCALE // 100))
-    return F.when(n > 0, rounded.cast("double") / 100.0)
+    """Aggregate: exact mean of a measure, rounded to 2 decimals with halves to even; null when there is no value."""
+    return mean_2dp_of(*exact_sums(col))
 
 
 def mean_exact(col: Column | str) -> Column:
-    """Aggregate: the double nearest to the exact mean of non-null, non-NaN
-    values, unrounded; null when there is no value."""
-    total = F.sum(scaled(col))
-    n = F.count(scaled(col))
-    return F.when(n > 0, total.cast("double") / (n * SCALE).cast("double"))
+    """Aggregate: the exact mean of a measure as a double, unrounded; null when there is no value."""
+    whole, rest, n = exact_sums(col)
+    short = whole.cast("double") / (n * SCALE).cast("double")
+    full = _total(whole, rest).cast("double") / (n.cast("double") * float(SCALE * REST))
+    return F.when(n > 0, F.when(rest == 0, short).otherwise(full))
 
 
 def pct_1dp(count: Column, total: Column) -> Column:

@@ -63,7 +63,7 @@ def day_or_night(ts: Column) -> Column:
 def as_ntz_literal(value: str | date | datetime) -> Column:
     """A period bound as a zoneless timestamp literal; a bare date is midnight."""
     if isinstance(value, datetime):
-        text = value.strftime("%Y-%m-%d %H:%M:%S")
+        text = value.replace(tzinfo=None).isoformat(" ")
     elif isinstance(value, date):
         text = value.strftime("%Y-%m-%d 00:00:00")
     else:

@@ -116,7 +116,7 @@ def widest_temperature_spread(period: DataFrame) -> DataFrame:
     top-2), so the tie test never gathers the city list in one place.
     """
     both = F.when(not_nan("temp_max").isNotNull() & not_nan("temp_min").isNotNull(), F.col("temp_max") - F.col("temp_min"))
-    gaps = _named(period).select("city_name", F.round(both, 4).alias("gap"))
+    gaps = _named(period).select("city_name", both.alias("gap"))
     per_city = gaps.groupBy("city_name").agg(mean_exact("gap").alias("temp_variation")).filter(F.col("temp_variation").isNotNull())
     top2 = per_city.orderBy(F.desc("temp_variation"), "city_name").limit(2)
     lead = F.max("temp_variation").over(Window.partitionBy())

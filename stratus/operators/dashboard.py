@@ -61,10 +61,13 @@ def metric_matrix_wide(analysis: DataFrame, cities: list[str]) -> DataFrame:
     """Heat map, wide form: one row per metric, one column per requested city.
 
     The city list is an argument, as a chart asks for the cities it shows;
-    a city without readings gives a null column.
+    a city without readings gives a null column. There is a row for every metric
+    even if no requested city has readings.
     """
     long = metric_matrix(analysis.filter(F.col("city_name").isin(list(cities))))
-    return long.groupBy("metric").pivot("city_name", list(cities)).agg(F.first("value")).orderBy("metric")
+    wide = long.groupBy("metric").pivot("city_name", list(cities)).agg(F.first("value"))
+    metrics = analysis.sparkSession.createDataFrame([(m,) for m in METRICS], "metric string")
+    return metrics.join(wide, "metric", "left").orderBy("metric")
 
 
 def temperature_box_stats(analysis: DataFrame) -> DataFrame:

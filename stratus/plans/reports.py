@@ -31,7 +31,12 @@ CSV_OPTIONS = {
     "multiLine": "true",
 }
 
-REPORT = T.StructType([T.StructField("question", T.StringType()), T.StructField("row", T.StringType())])
+# The columns that the charts need, and those that the period questions need.
+CHART_COLUMNS = ["observation_time", "city_name", "weather_condition", "temperature", "humidity", "wind_speed"]
+REPORT_COLUMNS = ["observation_id", *CHART_COLUMNS, "temp_min", "temp_max", "rain", "clouds"]
+
+# What the reader puts in place of a quoted empty field, to tell empty text from null.
+EMPTY_TEXT = "\0"
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -54,7 +59,7 @@ def period_report(
     DataFrame over that copy.
     """
     path = f"{work or run_folder(spark, 'period_report')}/period"
-    period = _materialise(ops.filter_period(analysis_rows(spark, tables), start, end), path)
+    period = _materialise(ops.filter_period(analysis_rows(spark, tables), start, end).select(*REPORT_COLUMNS), path)
     answers = {name: fn(period) for name, fn in ops.PERIOD_ANALYSES.items() if name != "temperature_spikes"}
     answers["temperature_spikes"] = ops.temperature_spikes(period, threshold)
     return {name: answers[name] for name in ops.PERIOD_ANALYSES}
@@ -76,7 +81,7 @@ def dashboard_datasets(spark: SparkSession, tables: str, work: str | None = None
     average temperature and strongest wind per city, condition share,
     temperature trend, metric matrix and box statistics."""
     path = f"{work or run_folder(spark, 'dashboard_datasets')}/analysis"
-    rows = _materialise(analysis_rows(spark, tables), path)
+    rows = _materialise(analysis_rows(spark, tables).select(*CHART_COLUMNS), path)
     return {
         "avg_temperature": ops.average_temperature(rows),
         "max_wind_by_city": ops.max_wind_by_city(rows),
@@ -120,13 +125,23 @@ def table_row_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` as UTF-8 CSV with a header into ``folder`` (one part file
-    per task, each with its header line; no index column)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    per task, each with its header line; no index column).
+
+    Null is an empty field and empty text a quoted one. In a table of one
+    column null is written as ``\\N``, as readers skip empty lines.
+    """
+    df.write.mode("overwrite").options(**_csv_options(df.columns)).csv(folder)
+
+
+def _csv_options(columns: list[str]) -> dict[str, str]:
+    return CSV_OPTIONS if len(columns) > 1 else {**CSV_OPTIONS, "nullValue": "\\N"}
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` with the table's types."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder)
+    rows = spark.read.schema(schema).options(**_csv_options(schema.fieldNames())).option("emptyValue", EMPTY_TEXT).csv(folder)
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return rows.select(*[F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in texts else c for c in rows.columns])
 
 
 def table_browser(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -133,3 +133,24 @@ def test_metric_matrix_long_and_wide(spark):
     assert len(long) == 6
     wide = {r.metric: r.asDict() for r in dash.metric_matrix_wide(df, ["A", "B", "Missing"]).collect()}
     assert wide["avg_humidity"]["B"] == 30.0 and wide["avg_humidity"]["Missing"] is None
+
+
+def test_means_keep_small_values_and_survive_infinite_ones(spark):
+    rows = analysis_df(spark, [{"temp_max": 0.000049, "temp_min": 0.0, "wind_speed": float("inf")}, {"temp_max": 0.000049, "temp_min": 0.0, "wind_speed": 2.0}])
+    assert ops.widest_temperature_spread(rows).first().temp_variation == 0.000049
+    assert ops.city_metrics(rows).first().avg_wind_speed == 2.0
+
+
+def test_period_bounds_keep_fractional_seconds(spark):
+    rows = analysis_df(spark, [{}])
+    assert ops.filter_period(rows, datetime(2024, 6, 1, 12, 0, 0, 500000), "2024-07-01").count() == 0
+
+
+def test_wide_matrix_has_every_metric_without_readings(spark):
+    wide = dash.metric_matrix_wide(analysis_df(spark, [{}]), ["Nowhere"])
+    assert [tuple(r) for r in wide.collect()] == [(m, None) for m in sorted(dash.METRICS)]
+
+
+def test_approximate_conditions_stay_within_five_percent(spark):
+    rows = analysis_df(spark, [{"weather_condition": str(i)} for i in range(3000)])
+    assert abs(ops.approx_distinct_conditions(rows).first()[0] - 3000) <= 150

@@ -65,3 +65,13 @@ def test_csv_round_trip_keeps_text_nulls_and_numbers(spark, scratch):
     assert os.path.isdir(f"{scratch}/csv/weather_20240304_050607.csv")
     counts = {r.table_name: r.row_count for r in reports.table_browser(spark, tables, out=f"{scratch}/browser").collect()}
     assert counts == {"city_dim": 2, "condition_dim": 2, "observation_facts": 2, "analysis": 2}
+
+
+def test_csv_tells_empty_text_from_null(spark, scratch):
+    two = spark.createDataFrame([("", 1), (None, 2), ("a", None)], "t string, n int")
+    one = spark.createDataFrame([("",), (None,), ("a",)], "t string")
+    numbers = spark.createDataFrame([(1,), (None,)], "n int")
+    for i, df in enumerate((two, one, numbers)):
+        reports.write_csv(df, f"{scratch}/{i}")
+        back = reports.read_csv(spark, f"{scratch}/{i}", df.schema)
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
