@@ -98,12 +98,18 @@ def batch_bounds(accepted: DataFrame) -> tuple[int, int, tuple[int, int]] | None
     return stats["lo"], stats["hi"], (stats["first"], stats["last"])
 
 
+def not_landed(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose key ``stored`` lacks; only the rows' key range of it is read."""
+    lo, hi = rows.agg(F.min(key), F.max(key)).first()
+    return rows if lo is None else _anti(rows, stored.filter(F.col(key).between(lo, hi)).select(key), key)
+
+
 def quarantine_batch(store: WeatherStore, staged: DataFrame, batch_id: int) -> None:
     """Write the batch's rejects not already quarantined by another batch."""
     rejects = staged.filter(~F.col("accepted")).select("ingest_seq", "status", "body", "reject_reason")
     q = store.quarantine()
     if q is not None:
-        rejects = _anti(rejects, q.filter(F.col("batch_id") != batch_id).select("ingest_seq"), "ingest_seq")
+        rejects = not_landed(rejects, q.filter(F.col("batch_id") != batch_id), "ingest_seq")
     store.write_quarantine(rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 

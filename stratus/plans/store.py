@@ -21,6 +21,7 @@ version) or one stream (which uses its micro-batch number plus one).
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ from stratus.sources.schemas import (
 from stratus.sources.tables import read_table
 
 LAYER_PARTS = [T.StructField("obs_date", T.DateType()), T.StructField("batch_id", T.LongType())]
+KEPT_VERSIONS = 2  # a replayed micro-batch needs the version before its own
 SEQ_FIELD = T.StructField("source_seq", T.LongType())
 
 
@@ -74,13 +76,20 @@ class Files:
 
 
 class WeatherStore:
-    """Tables of one weather service deployment."""
+    """Tables of one weather service deployment.
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    Snapshot versions that this object wrote are deleted once two newer ones
+    exist and they are ``keep_hours`` old, so that their readers can finish.
+    Versions left by earlier runs are never deleted here.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, keep_hours: float = 3.0):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
         self.files = Files(spark)
+        self.keep_hours = keep_hours
+        self._made: dict[tuple[str, int], float] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -172,6 +181,11 @@ class WeatherStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(f"{self.path(name)}/v={version}")
+        self._made[name, version] = time.monotonic()
+        old = [v for v in self.versions(name)[:-KEPT_VERSIONS] if (name, v) in self._made and time.monotonic() - self._made[name, v] >= self.keep_hours * 3600]
+        for v in old:
+            self.files.delete(f"{self.path(name)}/v={v}")
+            del self._made[name, v]
 
     def read_version(self, name: str, version: int, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path(name)}/v={version}")

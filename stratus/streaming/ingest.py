@@ -4,7 +4,7 @@ Landed replies are read as a file stream with a declared schema and no
 watermark, so late and stale replies are kept.  Progress lives in a
 checkpoint folder; a restarted query resumes from it.
 
-Two kinds of sink are used:
+Three kinds of sink are used:
 
 * ``foreachBatch`` into the weather store for the ingest branches.  Each
   micro-batch overwrites only its own partitions (``batch_id = epoch``) and
@@ -12,15 +12,16 @@ Two kinds of sink are used:
   micro-batch replayed after a failure replaces its output instead of
   doubling it.  Keys landed by earlier micro-batches are removed with a
   pruned anti-join, so no per-key state is kept in memory.
-* Stateful streaming aggregation for the running views (current conditions,
-  condition counts, city means).  Their state is in the checkpoint's state
+* Running counts and means add each micro-batch's sums to the last snapshot.
+* Stateful streaming aggregation for current conditions.  The state, a row per
+  city, is in the checkpoint's state
   store (RocksDB when the session is built with :func:`stratus.session.build_session`);
   each micro-batch merges the updated groups into a new snapshot version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.numeric import half_even_div, scaled
@@ -28,11 +29,11 @@ from stratus.functions.units import epoch_to_wall_clock, kelvin_to_celsius
 from stratus.operators.conditions import CURRENT_COLUMNS, current_conditions_from_parsed
 from stratus.operators.model import SEQ, dimension_columns, upsert_latest
 from stratus.plans.ingest import (
-    _anti,
     appended_facts,
     batch_bounds,
     land_raw_batch,
     load_batch,
+    not_landed,
     quarantine_batch,
     stage_payloads,
 )
@@ -211,8 +212,7 @@ def stream_temperature_spikes(
             kelvin_to_celsius(F.col("temperature")).alias("temperature"),
         ).filter(F.col("temperature") > F.lit(float(threshold)))
         if any(c.startswith("batch_id=") for c in store.files.children(path)):
-            seen = spark.read.parquet(path).filter(F.col("batch_id") != epoch).select("ingest_seq")
-            rows = _anti(rows, seen, "ingest_seq")
+            rows = not_landed(rows, spark.read.parquet(path).filter(F.col("batch_id") != epoch), "ingest_seq")
         rows.withColumn("batch_id", F.lit(epoch).cast("bigint")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(path)
@@ -252,9 +252,33 @@ def _latest_snapshot(store: WeatherStore, name: str) -> DataFrame | None:
     return None if v is None else store.spark.read.parquet(f"{store.path(name)}/v={v}").drop(SEQ)
 
 
-def _accepted_stream(spark: SparkSession, tables: str, source: str | None, max_files: int | None) -> DataFrame:
-    folder, glob = _source(tables, source)
-    return parse_payloads(payload_stream(spark, folder, glob, max_files)).filter(F.col("accepted"))
+def _add_replies(store: WeatherStore, name: str, key: str, values: dict[str, Column]):
+    """A foreachBatch sink adding every accepted reply once to the sums in snapshot ``name``.
+
+    ``values`` are the measures summed by ``key``. Replies are told from earlier
+    micro-batches' by the ids those left in a folder of their own, read within
+    the new ids' range. So no state grows in memory, and a replayed micro-batch
+    gives the same sums.
+    """
+    ids = store.path(f"{name}_ids")
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        replies = parse_payloads(batch).filter(F.col("accepted"))
+        rows = one_per_reply(replies.select("ingest_seq", *[c.alias(n) for n, c in values.items()]))
+        work = store.path(f"_staging/{name}={epoch}")
+        rows.write.mode("overwrite").parquet(work)
+        rows = store.spark.read.schema(rows.schema).parquet(work)
+        if any(c.startswith("batch_id=") for c in store.files.children(ids)):
+            rows = not_landed(rows, store.spark.read.schema("ingest_seq bigint, batch_id bigint").parquet(ids).filter(F.col("batch_id") < epoch), "ingest_seq")
+        sums = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(*[F.sum(c).alias(c) for c in values if c != key])
+        before = store.latest_version(name, below=epoch + 1)
+        if before is not None:
+            sums = sums.unionByName(store.read_version(name, before, sums.schema)).groupBy(key).agg(*[F.sum(c).alias(c) for c in values if c != key])
+        rows.select("ingest_seq", F.lit(epoch).cast("bigint").alias("batch_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(ids)
+        store.write_version(sums, name, epoch + 1)
+        store.files.delete(work)
+
+    return add
 
 
 def stream_current_conditions(
@@ -284,13 +308,9 @@ def stream_condition_counts(
 ) -> DataFrame:
     """Running count of accepted replies per first weather condition."""
     store = WeatherStore(spark, root or run_folder(spark, "stream_condition_counts"))
-    replies = _accepted_stream(spark, tables, source, max_files_per_trigger)
-    cond = F.try_element_at(F.col("reply.weather"), F.lit(1)).getField("main")
-    # Copies are removed on the narrow (ingest_seq, condition) rows; the
-    # streaming state holds one small entry per reply.
-    unique = one_per_reply(replies.select("ingest_seq", cond.alias("weather_condition")))
-    counts = unique.filter(F.col("weather_condition").isNotNull()).groupBy("weather_condition").count()
-    _run(counts.writeStream.outputMode("update").foreachBatch(_snapshot_sink(store, "condition_counts", "weather_condition")), store.path("_checkpoints/counts"))
+    condition = F.try_element_at(F.col("reply.weather"), F.lit(1)).getField("main")
+    add = _add_replies(store, "condition_counts", "weather_condition", {"weather_condition": condition, "count": F.lit(1).cast("bigint")})
+    _run(payload_stream(spark, *_source(tables, source), max_files_per_trigger).writeStream.foreachBatch(add), store.path("_checkpoints/counts"))
     out = _latest_snapshot(store, "condition_counts")
     return out.select("weather_condition", "count") if out is not None else spark.createDataFrame([], "weather_condition string, count bigint")
 
@@ -300,23 +320,16 @@ def stream_city_metrics(
 ) -> DataFrame:
     """Running exact per-name means of temperature, humidity and wind speed.
 
-    The state holds exact scaled sums and counts; the rounded means are
-    computed from the snapshot when it is read.
+    The snapshot holds exact scaled sums and counts; the rounded means are
+    computed when it is read.
     """
     store = WeatherStore(spark, root or run_folder(spark, "stream_city_metrics"))
-    replies = _accepted_stream(spark, tables, source, max_files_per_trigger)
-    rows = one_per_reply(replies.select(
-        "ingest_seq",
-        F.col("reply.name").alias("city_name"),
-        kelvin_to_celsius(F.col("reply.main.temp")).alias("t"),
-        F.col("reply.main.humidity").alias("h"),
-        F.col("reply.wind.speed").alias("w"),
-    )).filter(F.col("city_name").isNotNull())
-    sums = rows.groupBy("city_name").agg(
-        *[F.sum(scaled(c)).alias(f"s_{c}") for c in ("t", "h", "w")],
-        *[F.count(scaled(c)).alias(f"n_{c}") for c in ("t", "h", "w")],
-    )
-    _run(sums.writeStream.outputMode("update").foreachBatch(_snapshot_sink(store, "city_metrics", "city_name")), store.path("_checkpoints/metrics"))
+    measures = {"t": kelvin_to_celsius(F.col("reply.main.temp")), "h": F.col("reply.main.humidity"), "w": F.col("reply.wind.speed")}
+    values = {"city_name": F.col("reply.name")}
+    for c, measure in measures.items():
+        values |= {f"s_{c}": scaled(measure), f"n_{c}": scaled(measure).isNotNull().cast("bigint")}
+    add = _add_replies(store, "city_metrics", "city_name", values)
+    _run(payload_stream(spark, *_source(tables, source), max_files_per_trigger).writeStream.foreachBatch(add), store.path("_checkpoints/metrics"))
     snap = _latest_snapshot(store, "city_metrics")
     if snap is None:
         return spark.createDataFrame([], "city_name string, avg_temperature double, avg_humidity double, avg_wind_speed double")
