@@ -255,13 +255,24 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
         costs: dict[bytes, float] = {}
         known: dict[bytes, tuple[float, int]] = {}  # log of the count and 0, or 0 and the hash of a word that isn't frequent
 
+        run_keys, run_bits = np.zeros(0, np.uint64), np.zeros(0)  # runs predicted before, sorted
+
+        def bits_of(runs: np.ndarray) -> np.ndarray:
+            nonlocal run_keys, run_bits
+            distinct, at = np.unique(runs, return_inverse=True)
+            if len(run_keys) > KEPT:
+                run_keys, run_bits = run_keys[:0], run_bits[:0]
+            fresh = np.setdiff1d(distinct, run_keys, assume_unique=True)
+            places = np.searchsorted(run_keys, fresh)
+            run_keys, run_bits = np.insert(run_keys, places, fresh), np.insert(run_bits, places, model.bits(fresh))
+            return run_bits[np.searchsorted(run_keys, distinct)][at]
+
         def learn(pieces: list[list[bytes]], words_of: list[list[bytes]]) -> None:
             """Adds what some texts need to both dictionaries."""
             new = list(set().union(*pieces).difference(costs))
             bits = np.zeros(len(new))
             for numbers, runs in _runs(new):
-                distinct_runs, at = np.unique(runs, return_inverse=True)
-                bits += np.bincount(numbers, model.bits(distinct_runs)[at], len(new))
+                bits += np.bincount(numbers, bits_of(runs), len(new))
             costs.update(zip(new, bits.tolist(), strict=True))
             words = list(set().union(*words_of).difference(known))
             keys = _hashes(words)
