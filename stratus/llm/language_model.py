@@ -5,11 +5,10 @@ table holds how often a bit was 0 and 1 in that context. The predictions are
 mixed in the logistic domain by weights that a gate selects, learned online, and
 the result is refined by what followed such predictions before.
 
-Texts are cut at single spaces, and contexts reach back to the last cut. So a
-piece costs the same wherever it stands: each task predicts a piece once and then
-looks it up, and the corpus is gathered as counts of the byte runs inside its
-pieces. Only tables of fixed size reach the driver; word counts for the plain
-model stay in Spark but for the most frequent, which the scoring pass looks up.
+What a byte costs depends on it and the few bytes before it alone. So the corpus
+is gathered as counts of distinct byte runs, and each task predicts a run once and
+then looks it up. Only tables of fixed size reach the driver; word counts for the
+plain model stay in Spark but for the most frequent, which the scoring pass looks up.
 """
 
 from __future__ import annotations
@@ -27,31 +26,26 @@ from pyspark.sql import functions as F
 from stratus.llm.common import read_corpus_table, written
 from stratus.llm.languages import in_fold
 
-CONTEXTS = (1, 2, 3, 4, 5)  # numbers of preceding bytes that predict the next
+CONTEXTS = (2, 3, 4, 5)  # numbers of preceding bytes that predict the next
 ORDERS = len(CONTEXTS)
 RUN = 6  # bytes of a run: the longest context and the byte it predicts
-SLOT_BITS = 21
-SLOTS = 1 << SLOT_BITS
+SLOTS = 1 << 23
+REGIONS = 64  # parts of the table; the two bytes before the predicted one choose the part
+CACHE_BITS = 21
 FREQUENT_WORDS = 1 << 16
 BLOCK = 1 << 20  # bytes predicted at a time
-KEPT = 400_000  # distinct pieces or words that a task remembers
+KEPT = 400_000  # distinct words that a task remembers
+GATHERED = 1 << 22  # byte runs that a task holds before it merges equal ones
 END = b" end"  # no word has a space
 RATE = 0.05
 STEPS = 33  # cells of the refinement between certain 0 and certain 1
 
 
-def _pieces(text: bytes) -> list[bytes]:
-    """The text cut at single spaces; the last piece, perhaps empty, ends with a zero byte."""
-    pieces = text.split(b" ")
-    pieces[-1] += b"\0"
-    return pieces
-
-
-def _runs(pieces: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(piece number, run) for every byte of the pieces, the space after one included; a run is the byte and the 5 before it."""
+def _runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text number, run) for every byte of the texts and a zero byte after each; a run is the byte and the 5 before it."""
     parts, numbers, size = [], [], 0
-    for number, piece in enumerate(pieces):
-        data = bytes(RUN - 1) + piece + (b"" if piece.endswith(b"\0") else b" ")
+    for number, text in enumerate(texts):
+        data = bytes(RUN - 1) + text + b"\0"
         for start in range(0, len(data) - RUN + 1, BLOCK):
             part = data[start : start + BLOCK + RUN - 1]
             parts.append(part)
@@ -88,32 +82,42 @@ def _hashes(words: Iterable[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
 
 
+def _summed(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and the sum of their counts."""
+    all_keys = np.concatenate(keys)
+    order = np.argsort(all_keys)
+    distinct, first = np.unique(all_keys[order], return_index=True)
+    return distinct, np.add.reduceat(np.concatenate(n)[order], first)
+
+
 def corpus_counts(texts: DataFrame) -> DataFrame:
     """(kind, key, n): how often each word ("word") and byte run ("run") occurs in the ``text`` column."""
 
     def words_of(counts: Counter) -> pd.DataFrame:
         return pd.DataFrame({"kind": "word", "key": _hashes(counts), "n": np.fromiter(counts.values(), np.int64, len(counts))})
 
-    def runs_of(counts: Counter) -> Iterator[pd.DataFrame]:
-        n = np.fromiter(counts.values(), np.int64, len(counts))
-        for numbers, runs in _runs(list(counts)):
-            distinct, at = np.unique(runs, return_inverse=True)
-            yield pd.DataFrame({"kind": "run", "key": distinct.view(np.int64), "n": np.bincount(at, n[numbers]).astype(np.int64)})
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, pieces = Counter(), Counter()
+        words, keys, n = Counter(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for batch in batches:
-            for text in map(_bytes, batch["text"]):
+            data = list(map(_bytes, batch["text"]))
+            for text in data:
                 words.update(_words(text))
-                pieces.update(_pieces(text))
                 if len(words) > KEPT:
                     yield words_of(words)
                     words.clear()
-                if len(pieces) > KEPT:
-                    yield from runs_of(pieces)
-                    pieces.clear()
+            for _, runs in _runs(data):
+                for part, values in zip((keys, n), np.unique(runs, return_counts=True), strict=True):
+                    part.append(values)
+                if sum(map(len, keys)) > GATHERED:
+                    merged, sums = _summed(keys, n)
+                    if len(merged) > GATHERED // 2:
+                        yield pd.DataFrame({"kind": "run", "key": merged.view(np.int64), "n": sums})
+                        merged, sums = merged[:0], sums[:0]
+                    keys, n = [merged], [sums]
         yield words_of(words)
-        yield from runs_of(pieces)
+        if sum(map(len, keys)):
+            merged, sums = _summed(keys, n)
+            yield pd.DataFrame({"kind": "run", "key": merged.view(np.int64), "n": sums})
 
     return texts.select("text").mapInPandas(count, "kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
@@ -121,11 +125,13 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
 def _slots(runs: np.ndarray, bit: int) -> Iterator[np.ndarray]:
     """The table slot of each context for one bit of the runs' last byte."""
     known = (np.uint64(1) << np.uint64(bit)) | ((runs & np.uint64(255)) >> np.uint64(8 - bit))
+    before = (runs >> np.uint64(8)) & np.uint64(0xFFFF)
+    region = ((before * np.uint64(40503)) >> np.uint64(8)) % np.uint64(REGIONS) * np.uint64(SLOTS // REGIONS)
     for order in CONTEXTS:
         context = (runs >> np.uint64(8)) & np.uint64((1 << 8 * order) - 1)
         mixed = ((context << np.uint64(8)) | known) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(order * 0x632BE59BD9B4E019 % 2**64)
         mixed ^= mixed >> np.uint64(29)
-        yield ((mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        yield (region + (mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(40)) % np.uint64(SLOTS // REGIONS)).astype(np.int64)
 
 
 def _bit(runs: np.ndarray, bit: int) -> np.ndarray:
@@ -133,7 +139,10 @@ def _bit(runs: np.ndarray, bit: int) -> np.ndarray:
 
 
 def _table_counts(runs: DataFrame) -> DataFrame:
-    """(slot, zeros, ones) over all runs and contexts: at most ``SLOTS`` rows."""
+    """(slot, zeros, ones) over all runs and contexts: at most ``SLOTS`` rows.
+
+    Runs that share a region of the table go to one task, so that no slot is sent twice.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros(2 * SLOTS, np.float32)
@@ -145,9 +154,12 @@ def _table_counts(runs: DataFrame) -> DataFrame:
                     np.add.at(sums, y * SLOTS + slots, n)
         sums = sums.reshape(2, SLOTS)
         used = np.flatnonzero(sums.any(axis=0))
-        yield pd.DataFrame({"slot": used, "zeros": sums[0, used], "ones": sums[1, used]})
+        for start in range(0, len(used), BLOCK):
+            part = used[start : start + BLOCK]
+            yield pd.DataFrame({"slot": part.astype(np.int32), "zeros": sums[0, part], "ones": sums[1, part]})
 
-    return runs.mapInPandas(count, "slot long, zeros double, ones double").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+    before = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
+    return runs.repartition(F.shiftright(before * 40503, 8) % REGIONS).mapInPandas(count, "slot int, zeros float, ones float")
 
 
 @dataclass
@@ -169,7 +181,7 @@ class ByteModel:
             zeros, ones = self.counts[:, slots].astype(np.float64)
             if known:
                 zeros, ones = np.maximum(zeros - (y == 0), 0), np.maximum(ones - y, 0)
-            odds[:, order] = np.log((ones + 0.1) / (zeros + 0.1))
+            odds[:, order] = np.log((ones + 0.02) / (zeros + 0.02))
             gate += zeros + ones > 0
         return odds, gate
 
@@ -219,7 +231,7 @@ def _learned_mixers(runs: DataFrame, counts: np.ndarray) -> pd.DataFrame:
 
 def fit_byte_model(runs: DataFrame) -> ByteModel:
     """Learns from (key, n) byte runs; the tasks' mixers are averaged by the bits they saw."""
-    rows = _table_counts(runs).select(F.col("slot").cast("int"), F.col("zeros").cast("float"), F.col("ones").cast("float")).toArrow()
+    rows = _table_counts(runs).toArrow()
     counts = np.zeros((2, SLOTS), np.float32)
     for side, name in enumerate(("zeros", "ones")):
         counts[side, rows["slot"].to_numpy()] = rows[name].to_numpy()
@@ -252,28 +264,23 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, frequent, logs = shared.value
-        costs: dict[bytes, float] = {}
         known: dict[bytes, tuple[float, int]] = {}  # log of the count and 0, or 0 and the hash of a word that isn't frequent
-
-        run_keys, run_bits = np.zeros(0, np.uint64), np.zeros(0)  # runs predicted before, sorted
+        # The runs predicted last and their costs, each at the place its hash gives; run 0 only follows zero bytes.
+        cached, costs = np.zeros(1 << CACHE_BITS, np.uint64), np.zeros(1 << CACHE_BITS)
+        costs[0] = model.bits(np.zeros(1, np.uint64))[0]
 
         def bits_of(runs: np.ndarray) -> np.ndarray:
-            nonlocal run_keys, run_bits
-            distinct, at = np.unique(runs, return_inverse=True)
-            if len(run_keys) > KEPT:
-                run_keys, run_bits = run_keys[:0], run_bits[:0]
-            fresh = np.setdiff1d(distinct, run_keys, assume_unique=True)
-            places = np.searchsorted(run_keys, fresh)
-            run_keys, run_bits = np.insert(run_keys, places, fresh), np.insert(run_bits, places, model.bits(fresh))
-            return run_bits[np.searchsorted(run_keys, distinct)][at]
-
-        def learn(pieces: list[list[bytes]], words_of: list[list[bytes]]) -> None:
-            """Adds what some texts need to both dictionaries."""
-            new = list(set().union(*pieces).difference(costs))
-            bits = np.zeros(len(new))
-            for numbers, runs in _runs(new):
-                bits += np.bincount(numbers, bits_of(runs), len(new))
-            costs.update(zip(new, bits.tolist(), strict=True))
+            places = (runs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CACHE_BITS)
+            bits, missing = costs[places], np.flatnonzero(cached[places] != runs)
+            fresh, at = np.unique(runs[missing], return_inverse=True)
+            found = model.bits(fresh)
+            bits[missing] = found[at]
+            cached[places[missing]] = runs[missing]
+            costs[places[missing]] = bits[missing]
+            return bits
+
+        def learn(words_of: list[list[bytes]]) -> None:
+            """Looks up the words of some texts that aren't known yet."""
             words = list(set().union(*words_of).difference(known))
             keys = _hashes(words)
             at = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
@@ -283,19 +290,21 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
         for batch in batches:
             data, rows = [_bytes(t) for t in batch["text"]], []
+            bits = np.zeros(len(data))
+            for numbers, runs in _runs(data):
+                bits += np.bincount(numbers, bits_of(runs), len(data))
             for start in range(0, len(data), 500):
-                if len(costs) > KEPT or len(known) > KEPT:
-                    costs.clear()
+                if len(known) > KEPT:
                     known.clear()
                 part = data[start : start + 500]
-                cut, spoken = [_pieces(t) for t in part], [_words(t) for t in part]
-                learn(cut, spoken)
-                for text, pieces, words in zip(part, cut, spoken, strict=True):
+                spoken = [_words(t) for t in part]
+                learn(spoken)
+                for text, words in zip(part, spoken, strict=True):
                     found = [known[w] for w in words]
                     others = [key for _, key in found if key]
-                    rows.append((len(text), len(found), len(found) - len(others), sum(x for x, _ in found), others, sum(map(costs.__getitem__, pieces))))
-            out = pd.DataFrame(rows, columns=["n_bytes", "n_tokens", "known", "logs", "others", "bits"])
-            yield out.assign(doc_id=batch["doc_id"].to_numpy())
+                    rows.append((len(text), len(found), len(found) - len(others), sum(x for x, _ in found), others))
+            out = pd.DataFrame(rows, columns=["n_bytes", "n_tokens", "known", "logs", "others"])
+            yield out.assign(doc_id=batch["doc_id"].to_numpy(), bits=bits)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     scored = documents.select("doc_id", "text").mapInPandas(score, f"doc_id {id_type}, n_bytes long, n_tokens long, known long, logs double, others array<long>, bits double")
