@@ -13,13 +13,16 @@ plain model stay in Spark but for the most frequent, which the scoring pass look
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,12 +167,16 @@ def _table_counts(runs: DataFrame) -> DataFrame:
 
 @dataclass
 class ByteModel:
-    """``counts``: zeros and ones by slot; ``weights``: a row for each gate; ``refined``: log odds by gate and step."""
+    """``table``: compressed zeros and ones by slot; ``weights``: a row for each gate; ``refined``: log odds by gate and step."""
 
-    counts: np.ndarray
+    table: Broadcast
     weights: np.ndarray
     refined: np.ndarray
 
+    @cached_property
+    def counts(self) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(self.table.value), np.float32).reshape(2, SLOTS)
+
     def inputs(self, runs: np.ndarray, bit: int, known: int) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of a 1 from each context, and the gate: how many contexts were seen.
 
@@ -201,12 +208,11 @@ class ByteModel:
         return cost / np.log(2)
 
 
-def _learned_mixers(runs: DataFrame, counts: np.ndarray) -> pd.DataFrame:
+def _learned_mixers(runs: DataFrame, table: Broadcast) -> pd.DataFrame:
     """From each task the mixer weights learned online over its runs, and the bits seen at each refinement step."""
-    shared = runs.sparkSession.sparkContext.broadcast(counts)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = ByteModel(shared.value, np.full((ORDERS + 1, ORDERS), 1.0 / ORDERS), np.zeros((ORDERS + 1, STEPS)))
+        model = ByteModel(table, np.full((ORDERS + 1, ORDERS), 1.0 / ORDERS), np.zeros((ORDERS + 1, STEPS)))
         events, seen = np.zeros(ORDERS + 1), np.zeros((2, ORDERS + 1, STEPS))
         for batch in batches:
             for start in range(0, len(batch), 2048):
@@ -236,7 +242,8 @@ def fit_byte_model(runs: DataFrame) -> ByteModel:
     for side, name in enumerate(("zeros", "ones")):
         counts[side, rows["slot"].to_numpy()] = rows[name].to_numpy()
     del rows
-    learned = _learned_mixers(runs, counts)
+    table = runs.sparkSession.sparkContext.broadcast(zlib.compress(counts, 1))
+    learned = _learned_mixers(runs, table)
     events = np.sum(list(learned["events"]), axis=0) if len(learned) else np.zeros(ORDERS + 1)
     weights = np.sum(list(learned["weights"]), axis=0).reshape(ORDERS + 1, ORDERS) if len(learned) else np.zeros((ORDERS + 1, ORDERS))
     weights = np.where(events[:, None] > 0, weights / np.maximum(events, 1)[:, None], 1.0 / ORDERS)
@@ -244,7 +251,7 @@ def fit_byte_model(runs: DataFrame) -> ByteModel:
     steps = np.linspace(-12, 12, STEPS)
     p = 1 / (1 + np.exp(-steps))
     refined = np.log((seen[1] + 20 * p) / (seen[0] + 20 * (1 - p)))
-    return ByteModel(counts, weights, np.pad(refined, ((0, 0), (0, 1)), mode="edge"))
+    return ByteModel(table, weights, np.pad(refined, ((0, 0), (0, 1)), mode="edge"))
 
 
 def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -260,10 +267,11 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas().sort_values("key")
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast((fit_byte_model(counts.filter("kind = 'run'").select("key", "n")), top["key"].to_numpy(), np.log10(top["n"].to_numpy() + 1.0)))
+    model = fit_byte_model(counts.filter("kind = 'run'").select("key", "n"))
+    shared = spark.sparkContext.broadcast((top["key"].to_numpy(), np.log10(top["n"].to_numpy() + 1.0)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, frequent, logs = shared.value
+        frequent, logs = shared.value
         known: dict[bytes, tuple[float, int]] = {}  # log of the count and 0, or 0 and the hash of a word that isn't frequent
         # The runs predicted last and their costs, each at the place its hash gives; run 0 only follows zero bytes.
         cached, costs = np.zeros(1 << CACHE_BITS, np.uint64), np.zeros(1 << CACHE_BITS)
