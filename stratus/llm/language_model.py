@@ -36,9 +36,9 @@ SLOTS = 1 << 23
 REGIONS = 64  # parts of the table; the two bytes before the predicted one choose the part
 CACHE_BITS = 21
 FREQUENT_WORDS = 1 << 16
-BLOCK = 1 << 20  # bytes predicted at a time
+BLOCK = 1 << 18  # bytes predicted at a time
 KEPT = 400_000  # distinct words that a task remembers
-GATHERED = 1 << 22  # byte runs that a task holds before it merges equal ones
+GATHERED = 1 << 21  # byte runs that a task holds before it merges equal ones
 END = b" end"  # no word has a space
 RATE = 0.05
 STEPS = 33  # cells of the refinement between certain 0 and certain 1
