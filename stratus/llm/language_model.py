@@ -32,15 +32,17 @@ from stratus.llm.languages import in_fold
 CONTEXTS = (2, 3, 4, 5)  # numbers of preceding bytes that predict the next
 ORDERS = len(CONTEXTS)
 RUN = 6  # bytes of a run: the longest context and the byte it predicts
-SLOTS = 1 << 23
-REGIONS = 64  # parts of the table; the two bytes before the predicted one choose the part
-CACHE_BITS = 21
+SLOT_BITS = 23
+SLOTS = 1 << SLOT_BITS
+REGION_BITS = 6  # parts of the table; the two bytes before the predicted one choose the part
+CACHE_BITS = 22
 FREQUENT_WORDS = 1 << 16
 BLOCK = 1 << 18  # bytes predicted at a time
 KEPT = 400_000  # distinct words that a task remembers
 GATHERED = 1 << 21  # byte runs that a task holds before it merges equal ones
 END = b" end"  # no word has a space
 RATE = 0.05
+ADDED = np.float32(0.02)  # to both counts of a slot before their ratio is taken
 STEPS = 33  # cells of the refinement between certain 0 and certain 1
 
 
@@ -129,12 +131,12 @@ def _slots(runs: np.ndarray, bit: int) -> Iterator[np.ndarray]:
     """The table slot of each context for one bit of the runs' last byte."""
     known = (np.uint64(1) << np.uint64(bit)) | ((runs & np.uint64(255)) >> np.uint64(8 - bit))
     before = (runs >> np.uint64(8)) & np.uint64(0xFFFF)
-    region = ((before * np.uint64(40503)) >> np.uint64(8)) % np.uint64(REGIONS) * np.uint64(SLOTS // REGIONS)
+    region = (((before * np.uint64(40503)) >> np.uint64(8)) & np.uint64((1 << REGION_BITS) - 1)) << np.uint64(SLOT_BITS - REGION_BITS)
     for order in CONTEXTS:
         context = (runs >> np.uint64(8)) & np.uint64((1 << 8 * order) - 1)
         mixed = ((context << np.uint64(8)) | known) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(order * 0x632BE59BD9B4E019 % 2**64)
         mixed ^= mixed >> np.uint64(29)
-        yield (region + (mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(40)) % np.uint64(SLOTS // REGIONS)).astype(np.int64)
+        yield (region | (mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - SLOT_BITS + REGION_BITS))).view(np.int64)
 
 
 def _bit(runs: np.ndarray, bit: int) -> np.ndarray:
@@ -162,7 +164,7 @@ def _table_counts(runs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"slot": part.astype(np.int32), "zeros": sums[0, part], "ones": sums[1, part]})
 
     before = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
-    return runs.repartition(F.shiftright(before * 40503, 8) % REGIONS).mapInPandas(count, "slot int, zeros float, ones float")
+    return runs.repartition(F.shiftright(before * 40503, 8).bitwiseAND(F.lit((1 << REGION_BITS) - 1))).mapInPandas(count, "slot int, zeros float, ones float")
 
 
 @dataclass
@@ -177,29 +179,32 @@ class ByteModel:
     def counts(self) -> np.ndarray:
         return np.frombuffer(zlib.decompress(self.table.value), np.float32).reshape(2, SLOTS)
 
-    def inputs(self, runs: np.ndarray, bit: int, known: int) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds of a 1 from each context, and the gate: how many contexts were seen.
-
-        ``known`` is 1 if the runs are among those counted; each then leaves itself out.
-        """
-        odds, gate = np.empty((len(runs), ORDERS)), np.zeros(len(runs), np.int64)
+    @cached_property
+    def odds(self) -> np.ndarray:
+        """Log odds of a 1 by slot; exactly 0 only where nothing was counted."""
+        zeros, ones = self.counts
+        return np.where(zeros + ones > 0, np.log((ones + ADDED) / (zeros + ADDED)) + np.float32(1e-6), np.float32(0))
+
+    def inputs(self, runs: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds of a 1 from each context, and the gate: how many contexts were seen."""
+        odds = np.stack([self.odds[slots] for slots in _slots(runs, bit)])
+        return odds, np.count_nonzero(odds, axis=0)
+
+    def inputs_without(self, runs: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """``inputs`` for runs that are among those counted: each leaves itself out."""
         y = _bit(runs, bit)
-        for order, slots in enumerate(_slots(runs, bit)):
-            zeros, ones = self.counts[:, slots].astype(np.float64)
-            if known:
-                zeros, ones = np.maximum(zeros - (y == 0), 0), np.maximum(ones - y, 0)
-            odds[:, order] = np.log((ones + 0.02) / (zeros + 0.02))
-            gate += zeros + ones > 0
-        return odds, gate
+        zeros, ones = np.stack([self.counts[:, slots] for slots in _slots(runs, bit)], axis=1)
+        zeros, ones = np.maximum(zeros - (y == 0), 0), np.maximum(ones - y, 0)
+        return np.log((ones + ADDED) / (zeros + ADDED)), np.count_nonzero(zeros + ones, axis=0)
 
     def mixed(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip((odds * self.weights[gate]).sum(axis=1), -11.9, 11.9)
+        return np.clip(sum(own * weight[gate] for own, weight in zip(odds, self.weights.T, strict=True)), -11.9, 11.9)
 
     def bits(self, runs: np.ndarray) -> np.ndarray:
         """The cost in bits of the last byte of each run."""
         cost = np.zeros(len(runs))
         for bit in range(8):
-            odds, gate = self.inputs(runs, bit, 0)
+            odds, gate = self.inputs(runs, bit)
             x = self.mixed(odds, gate)
             at = (x + 12) * (STEPS - 1) / 24
             low = at.astype(np.int64)
@@ -219,14 +224,14 @@ def _learned_mixers(runs: DataFrame, table: Broadcast) -> pd.DataFrame:
                 part = batch.iloc[start : start + 2048]
                 keys, n = part["key"].to_numpy().view(np.uint64), part["n"].to_numpy().astype(np.float64)
                 for bit in range(8):
-                    odds, gate = model.inputs(keys, bit, 1)
+                    odds, gate = model.inputs_without(keys, bit)
                     x, y = model.mixed(odds, gate), _bit(keys, bit)
                     p = 1 / (1 + np.exp(-x))
                     np.add.at(seen, (y, gate, np.rint((x + 12) * (STEPS - 1) / 24).astype(np.int64)), n)
                     for g in np.unique(gate):
                         own = gate == g
-                        slope = (n[own] * (y[own] - p[own])) @ odds[own]
-                        bend = (odds[own] * (n[own] * p[own] * (1 - p[own]))[:, None]).T @ odds[own]
+                        slope = (n[own] * (y[own] - p[own])) @ odds[:, own].T
+                        bend = (odds[:, own] * (n[own] * p[own] * (1 - p[own]))) @ odds[:, own].T
                         bend += np.eye(ORDERS) * (np.trace(bend) + n[own].sum()) * 0.05
                         model.weights[g] += RATE * np.linalg.solve(bend, slope)
                         events[g] += n[own].sum()
