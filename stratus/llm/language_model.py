@@ -277,7 +277,8 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent, logs = shared.value
-        known: dict[bytes, tuple[float, int]] = {}  # log of the count and 0, or 0 and the hash of a word that isn't frequent
+        log_of: dict[bytes, float] = {}  # log of a frequent word's count, 0 for others
+        key_of: dict[bytes, int] = {}  # hash of a word that isn't frequent, 0 for others
         # The runs predicted last and their costs, each at the place its hash gives; run 0 only follows zero bytes.
         cached, costs = np.zeros(1 << CACHE_BITS, np.uint64), np.zeros(1 << CACHE_BITS)
         costs[0] = model.bits(np.zeros(1, np.uint64))[0]
@@ -294,12 +295,13 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
         def learn(words_of: list[list[bytes]]) -> None:
             """Looks up the words of some texts that aren't known yet."""
-            words = list(set().union(*words_of).difference(known))
+            words = list(set().union(*words_of).difference(log_of))
             keys = _hashes(words)
             at = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
             hit = frequent[at] == keys if len(frequent) else np.zeros(len(keys), bool)
             values = np.where(hit, logs[at], 0.0) if len(frequent) else np.zeros(len(keys))
-            known.update(zip(words, zip(values.tolist(), np.where(hit, 0, keys).tolist(), strict=True), strict=True))
+            log_of.update(zip(words, values.tolist(), strict=True))
+            key_of.update(zip(words, np.where(hit, 0, keys).tolist(), strict=True))
 
         for batch in batches:
             data, rows = [_bytes(t) for t in batch["text"]], []
@@ -307,15 +309,15 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
             for numbers, runs in _runs(data):
                 bits += np.bincount(numbers, bits_of(runs), len(data))
             for start in range(0, len(data), 500):
-                if len(known) > KEPT:
-                    known.clear()
+                if len(log_of) > KEPT:
+                    log_of.clear()
+                    key_of.clear()
                 part = data[start : start + 500]
                 spoken = [_words(t) for t in part]
                 learn(spoken)
                 for text, words in zip(part, spoken, strict=True):
-                    found = [known[w] for w in words]
-                    others = [key for _, key in found if key]
-                    rows.append((len(text), len(found), len(found) - len(others), sum(x for x, _ in found), others))
+                    others = list(filter(None, map(key_of.__getitem__, words)))
+                    rows.append((len(text), len(words), len(words) - len(others), sum(map(log_of.__getitem__, words)), others))
             out = pd.DataFrame(rows, columns=["n_bytes", "n_tokens", "known", "logs", "others"])
             yield out.assign(doc_id=batch["doc_id"].to_numpy(), bits=bits)
 
