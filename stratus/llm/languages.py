@@ -68,6 +68,11 @@ def codewords(languages: int) -> np.ndarray:
     return np.where(order.T < languages // 2, 1, -1)
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character of ``text`` is a letter, in any script."""
+    return any(map(str.isalpha, text or ""))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights`` holds for each n-gram bucket and bit the log odds that the bit is 1."""
@@ -78,7 +83,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of ``text`` and how clearly its codeword is nearest, 0 to 1."""
-        if not self.languages or not any(map(str.isalpha, text or "")):
+        if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         odds = sum(np.take(self.weights, grams, axis=0).sum(axis=0, dtype=np.float64) for grams in _grams(text))
         losses = np.logaddexp(0, -self.codes * odds).sum(axis=1)
@@ -133,6 +138,12 @@ def language_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_unknown_languages(documents: DataFrame) -> DataFrame:
-    """The documents, all their columns kept, whose text is in some language: those without a letter go."""
+    """The documents, all their columns kept, whose text is in some language: those without a letter go.
+
+    If no row has a ``lang`` to learn from, every text with a letter stays. So
+    do texts found to be like those labelled "und".
+    """
     model = fit_languages(documents)
-    return documents.filter(language_of(model, F.col("text"))["lang"] != UNKNOWN)
+    if not model.languages:
+        return documents.filter(F.pandas_udf(lambda texts: texts.map(has_letter).astype(bool), "boolean", F.PandasUDFType.SCALAR)(F.col("text")))
+    return documents.filter(language_of(model, F.col("text"))["score"] > 0)

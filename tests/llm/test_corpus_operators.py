@@ -147,6 +147,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark, empty):
     assert drop_unknown_languages(test).count() == 30
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_stay_when_no_language_is_known(spark, label):
+    texts = ["one text", "ещё один", "12 !?", "", None]
+    crawl = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in drop_unknown_languages(crawl).collect()} == {0, 1}
+
+
 def test_language_model_prefers_texts_like_its_corpus(spark, documents, empty):
     rng = random.Random(8)
     known, strange = [_text(rng, 40, "abca") for _ in range(60)], [_text(rng, 40, "wxyz") for _ in range(5)]
