@@ -132,10 +132,16 @@ def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents, all their columns kept, without near-duplicates: of each group the smallest doc_id stays.
+    """The documents, all their columns kept, without near-duplicates: exactly one row of each group stays.
 
-    Rows without doc_id stay, as nothing tells them apart. Repeated doc_ids stay together.
+    It is the one with the smallest doc_id; rows without one come last. Rows are
+    told apart by a key written with them, so doc_ids may repeat or be missing.
     """
-    groups = near_duplicate_groups(documents, shingle, max_bits)
-    copies = written(groups.filter("doc_id > component_id").select(F.col("doc_id").alias("copy_id")).distinct(), "near-duplicates")
-    return documents.join(copies, documents["doc_id"] == F.col("copy_id"), "left_anti")
+    keyed = documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_key"), fingerprints(F.col("text"), shingle).alias("fingerprint"))
+    rows = written(keyed, "keyed-documents")
+    place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "row_key")
+    classes = written(rows.groupBy("fingerprint").agg(F.min(place).alias("first")), "fingerprint-classes")
+    members = connected_components(close_pairs(classes, max_bits))
+    groups = classes.join(members, F.col("fingerprint") == F.col("node"), "left").groupBy(F.coalesce("component", "fingerprint").alias("group"))
+    kept = groups.agg(F.min("first").alias("first")).select(F.col("first.row_key").alias("kept_key"))
+    return rows.join(kept, F.col("row_key") == F.col("kept_key"), "left_semi").select("row.*")

@@ -89,8 +89,17 @@ def test_near_duplicates_link_all_close_fingerprints(documents, rows, empty):
                     component[a], changed = component[b], True
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in near_duplicate_groups(documents).collect() if r.doc_id is not None}
     assert got == {i: (prints[i], component[i]) for i in prints}
-    assert {r.doc_id for r in keep_one_of_each_group(documents).collect()} == {i for i in prints if component[i] == i} | {None}
-    assert near_duplicate_groups(empty).count() == 0
+    kept = keep_one_of_each_group(documents)
+    assert kept.columns == documents.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in prints if component[i] == i)
+    assert near_duplicate_groups(empty).count() == keep_one_of_each_group(empty).count() == 0
+
+
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (_text(random.Random(seed), 40) for seed in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a), (1, b)]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (1, b), (3, c), (None, d)], key=str)
 
 
 def test_mix_takes_near_the_targets_and_never_too_much(documents, empty):
