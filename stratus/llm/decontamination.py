@@ -156,7 +156,15 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, all their columns kept, in which no benchmark window occurs."""
-    _, hits = find_windows(documents, benchmark)
-    bad = written(hits.select(F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct(), "contaminated")
+    """The documents, all their columns kept, that hold no full-length benchmark window and aren't a benchmark item themselves.
+
+    An item shorter than a window, such as a one-word answer, also occurs in
+    texts that have nothing to do with it. It only counts if it is all of a text.
+    """
+    sizes, hits = find_windows(documents, benchmark)
+    hits = written(hits.select("doc_id", "text_hash", "length").distinct(), "benchmark-hits")
+    short = hits.filter(F.col("length") < WINDOW_WORDS).select(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"), "length")
+    whole = sizes.join(short, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")) & (F.col("n_words") == F.col("length")), "left_semi")
+    found = hits.filter(F.col("length") == WINDOW_WORDS).select("doc_id", "text_hash").union(whole.select("doc_id", "text_hash"))
+    bad = written(found.select(F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct(), "contaminated")
     return documents.join(broadcast_within(bad, BROADCAST_ROWS), documents["doc_id"].eqNullSafe(F.col("bad_id")) & (F.xxhash64(documents["text"]) == F.col("bad_hash")), "left_anti")

@@ -58,25 +58,35 @@ def test_benchmark_windows_match_a_plain_search(spark, documents, rows, empty):
         words = word.findall((text or "").lower())
         for k in range(max(1, len(words) - 9)) if words else []:
             windows.setdefault(tuple(words[k : k + 10]), set()).add(item)
-    expected = set()
+    expected, clean = set(), set()
     for doc_id, text, *_ in rows:
-        words, hit, found = word.findall((text or "").replace("É", "É").translate({i: i + 32 for i in range(65, 91)})), set(), set()
+        words, hit, found, bad = word.findall((text or "").replace("É", "É").translate({i: i + 32 for i in range(65, 91)})), set(), set(), False
         for window, ids in windows.items():
             for k in range(len(words) - len(window) + 1):
                 if tuple(words[k : k + len(window)]) == window:
                     hit.update(range(k, k + len(window)))
                     found |= ids
+                    bad |= len(window) in (10, len(words))
+        if not bad:
+            clean.add((doc_id, text))
         expected.add((doc_id, len(words), len(hit), ",".join(sorted(str(i) for i in found if i is not None))))
     got = {(r.doc_id, r.n_words, r.n_hit, ",".join(r.item_ids)) for r in contamination(documents, benchmark).collect()}
     assert got == expected
     kept = drop_contaminated(documents, benchmark)
     assert kept.columns == documents.columns
-    clean = {e[0] for e in expected if not e[2]}
-    assert {r.doc_id for r in kept.collect()} == clean
+    assert {(r.doc_id, r.text) for r in kept.collect()} == clean
     assert contamination(empty, benchmark).count() == 0
     assert contamination(documents, benchmark.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_short_benchmark_items_only_drop_texts_they_make_up(spark):
+    passage = "one two three four five six seven eight nine ten"
+    texts = [(1, "Yes!"), (2, "yes, it rains"), (3, f"so {passage} eleven"), (4, "no"), (None, "yes"), (None, "oh yes")]
+    benchmark = spark.createDataFrame([(1, "yes"), (2, passage)], "item_id long, text string")
+    kept = drop_contaminated(spark.createDataFrame(texts, "doc_id long, text string"), benchmark)
+    assert {r.text for r in kept.collect()} == {"yes, it rains", "no", "oh yes"}
+
+
 def test_near_duplicates_link_all_close_fingerprints(documents, rows, empty):
     prints = {i: simhash(t) for i, t, *_ in rows if i is not None}
     component = {i: i for i in prints}
