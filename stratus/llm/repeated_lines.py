@@ -17,20 +17,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.common import read_corpus_table, written
+from stratus.llm.common import WHITE_SPACE, read_corpus_table, split_words, written
 
 MIN_WORDS = 50
 
 
+def _has_word(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\n\x0b\x0c\r")) != ""
+
+
 def _runs(documents: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, text_hash, first, last, length, head, tail): the shortest long-enough runs from and to every line.
 
     ``first`` and ``last`` count the lines that aren't blank; ``head`` and
     ``tail`` are the names of the overlapping halves that cover the run.
     """
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.trim(line) != "")
+    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), _has_word)
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines")).filter(F.size("lines") > 0)
-    counts = F.transform("lines", lambda line: F.size(F.split(F.trim(line), " ")))
+    counts = F.transform("lines", lambda line: F.size(split_words(line, WHITE_SPACE)))
     rows = rows.select("doc_id", "text_hash", F.transform("lines", lambda line: F.xxhash64(line)).alias("n0"), counts.alias("words"))
     levels = range(1, max(min_words, 1).bit_length())
     for k in levels:
@@ -79,7 +83,7 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     """(doc_id, text, lines_removed): every document without the runs of ``min_words`` or more words seen earlier.
 
     A run is one or more whole lines, compared exactly; blank lines don't
-    interrupt it and stay. Words are what single spaces separate. Null texts
+    interrupt it and stay. Words are what ASCII white space separates. Null texts
     stay null; a document that repeats an earlier one becomes empty but for
     blank lines; rows repeated whole are one document.
     """
@@ -96,7 +100,7 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
         return F.filter(split, lambda line, i: ~F.array_contains(gone, i))
 
     # Lists used for every line are bound as lambda variables, so that they are built once.
-    not_blank = F.filter(F.transform(split, lambda line, i: F.when(F.trim(line) != "", i)), lambda i: i.isNotNull())
+    not_blank = F.filter(F.transform(split, lambda line, i: F.when(_has_word(line), i)), lambda i: i.isNotNull())
     kept = F.transform(F.transform(F.array(not_blank), numbers), without)[0]
     return rows.select("doc_id", F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"), F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("lines_removed"))
 

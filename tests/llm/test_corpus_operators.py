@@ -147,6 +147,15 @@ def test_long_line_runs_are_kept_once(spark):
     assert got == {1: (rows[0][1], 0), 2: ("\nlast", 4), 3: (rows[2][1], 0), 4: (rows[3][1], 0), 5: (None, 0), 6: ("", 0), 7: ("", 6), None: ("z", 0)}
 
 
+def test_words_of_repeated_lines_are_parted_by_any_white_space(spark):
+    rng = random.Random(9)
+    table = "\n\t\r\n".join("\t".join(_text(rng, 20).split()) for _ in range(3))
+    spaced = _text(rng, 30).replace(" ", "  ")
+    rows = [(1, table), (2, f"{table}\nend"), (3, spaced), (4, f"{spaced}\nend")]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (table, 0), 2: ("\t\r\n\t\r\nend", 3), 3: (spaced, 0), 4: (rows[3][1], 0)}
+
+
 def test_version_sketches_recover_all_differences(spark):
     rng = random.Random(6)
     lines = [_text(rng, 3) + str(i) for i in range(700)]
