@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from stratus.llm.common import read_corpus_table
 
-# Elements that don't break a line.
-INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+# Elements that don't break a line; those of formulas are in the second part.
+INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark object q s samp small span strong sub sup time tt u var wbr".split())
+INLINE |= set("math annotation maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 # Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text of the page.
-HIDDEN = set("head script style noscript template textarea select button svg math iframe object title option".split())
+HIDDEN = set("head script style noscript template textarea select button svg iframe title option".split())
 CLOSED_BY_SAME = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 LABEL = "data-main"
 

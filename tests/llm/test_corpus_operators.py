@@ -223,4 +223,6 @@ def test_main_text_of_unseen_layouts():
     assert sum(a == b for a, b in blocks) / len(blocks) > 0.97
     page = '<body><nav><a href=x>Home</a></nav><article><h1>A &amp; B</h1><p>One\n  <b>two</b>.<p>Three.<script>no()</script></article><footer>(c) us</footer>'
     assert main_text(page, field) == "A & B One two. Three."
+    page = "<body><nav><a href=x>Home</a></nav><article><h1>Areas</h1><p>The area is <math><mi>a</mi><mo>=</mo><msup><mi>r</mi><mn>2</mn></msup></math> here.<p>See <object data=x><param name=y>the drawing</object> too.</article>"
+    assert main_text(page, field) == "Areas The area is a=r2 here. See the drawing too."
     assert main_text(None, field) == main_text("", field) == ""
