@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.numeric import exact_sums, mean_2dp_of, not_nan
+from stratus.functions.numeric import SUMS, exact_sums, mean_2dp_of, not_nan
 from stratus.functions.units import EPOCH_NTZ, as_ntz_literal
 from stratus.sources.tables import read_table
 
@@ -32,8 +32,8 @@ def temperature_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     rows = usable_temperatures(read_table(spark, tables, "observation_facts"))
     days = rows.groupBy("city_id", F.to_date("observation_time").alias("day")).agg(*exact_sums("temperature"))
     before = Window.partitionBy("city_id").orderBy(F.unix_date("day")).rangeBetween(-USUAL_DAYS, -1)
-    usual = [F.sum(c).over(before) for c in ("whole", "rest", "n")]
-    means = days.withColumn("avg_temperature", mean_2dp_of(F.col("whole"), F.col("rest"), F.col("n"))).withColumn("usual_temperature", mean_2dp_of(*usual))
+    usual = [F.sum(c).over(before) for c in SUMS]
+    means = days.withColumn("avg_temperature", mean_2dp_of(*map(F.col, SUMS))).withColumn("usual_temperature", mean_2dp_of(*usual))
     anomaly = F.bround(F.col("avg_temperature") - F.col("usual_temperature"), 2) + F.lit(0.0)
     return means.select("city_id", "day", "avg_temperature", "usual_temperature", anomaly.alias("anomaly"))
 
@@ -50,8 +50,8 @@ def forecast_temperatures(facts: DataFrame, as_of: str = AS_OF) -> DataFrame:
     now = as_ntz_literal(as_of)
     age = F.timestamp_diff("SECOND", F.col("observation_time"), now) / 86400
     past = usable_temperatures(facts).filter(F.col("observation_time") < now).select("city_id", "temperature", age.alias("age"), F.hour("observation_time").alias("hour"))
-    # Per city and hour, so that later steps read at most 24 rows a city. Ages count from the
-    # newest reading of each city and hour, which keeps old weights from vanishing.
+    # Per city and hour, so that later steps read at most 24 rows a city. Ages count from
+    # ``as_of``; where all weights vanish, a city's newest reading gives its level.
     by_hour = past.groupBy("city_id", "hour").agg(
         F.min("age").alias("newest"),
         F.sum(F.when(F.col("age") <= PROFILE_DAYS, F.col("temperature"))).alias("recent_sum"),

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.numeric import half_even_div, scaled
+from stratus.functions.numeric import SUMS, exact_parts, mean_2dp_of
 from stratus.functions.units import epoch_to_wall_clock, kelvin_to_celsius
 from stratus.operators.conditions import CURRENT_COLUMNS, current_conditions_from_parsed
 from stratus.operators.model import SEQ, dimension_columns, upsert_latest
@@ -320,14 +320,14 @@ def stream_city_metrics(
 ) -> DataFrame:
     """Running exact per-name means of temperature, humidity and wind speed.
 
-    The snapshot holds exact scaled sums and counts; the rounded means are
+    The snapshot holds the exact sums of the measures; the rounded means are
     computed when it is read.
     """
     store = WeatherStore(spark, root or run_folder(spark, "stream_city_metrics"))
     measures = {"t": kelvin_to_celsius(F.col("reply.main.temp")), "h": F.col("reply.main.humidity"), "w": F.col("reply.wind.speed")}
     values = {"city_name": F.col("reply.name")}
     for c, measure in measures.items():
-        values |= {f"s_{c}": scaled(measure), f"n_{c}": scaled(measure).isNotNull().cast("bigint")}
+        values |= {f"{c}_{name}": part for name, part in zip(SUMS, exact_parts(measure), strict=True)}
     add = _add_replies(store, "city_metrics", "city_name", values)
     _run(payload_stream(spark, *_source(tables, source), max_files_per_trigger).writeStream.foreachBatch(add), store.path("_checkpoints/metrics"))
     snap = _latest_snapshot(store, "city_metrics")
@@ -335,6 +335,6 @@ def stream_city_metrics(
         return spark.createDataFrame([], "city_name string, avg_temperature double, avg_humidity double, avg_wind_speed double")
 
     def mean(c: str):
-        return F.when(F.col(f"n_{c}") > 0, half_even_div(F.col(f"s_{c}"), F.col(f"n_{c}") * 100).cast("double") / 100.0)
+        return mean_2dp_of(*[F.col(f"{c}_{name}") for name in SUMS])
 
     return snap.select("city_name", mean("t").alias("avg_temperature"), mean("h").alias("avg_humidity"), mean("w").alias("avg_wind_speed"))
