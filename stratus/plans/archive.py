@@ -9,6 +9,7 @@ Parquet scan as a pushed filter; nothing is shuffled.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
@@ -23,6 +24,8 @@ from stratus.session import run_folder
 from stratus.sources.schemas import ANALYSIS, RAW_READINGS
 from stratus.sources.tables import read_table
 
+RENAMES_AT_ONCE = 16
+
 COUNTS = T.StructType(
     [T.StructField("archive", T.StringType()), T.StructField("day", T.DateType()), T.StructField("row_count", T.LongType())]
 )
@@ -91,58 +94,66 @@ def daily_archive(spark: SparkSession, tables: str, run_date=None, out: str | No
     return results[0].unionByName(results[1])
 
 
-def archive_backfill(
-    spark: SparkSession, tables: str, first_day, last_day, out: str | None = None, parallel_days: int = 8
-) -> DataFrame:
-    """Both archives for every day of ``[first_day, last_day]``.
+def archive_backfill(spark: SparkSession, tables: str, first_day, last_day, out: str | None = None) -> DataFrame:
+    """Both archives for every day of ``[first_day, last_day]``; returns ``archive, day, row_count``.
 
-    The range is scanned once per kind and staged by day in a run folder;
-    each day's folder is then overwritten from its staged partition, so the
-    per-day writes read only their own day.
+    All days of a kind are written by one job into a staging folder beside the
+    archives, a folder for each day, and each of those is then renamed to its
+    archive. So the number of jobs doesn't depend on the range. Earlier archives
+    of the days are kept under ``replaced/``.
     """
     first, last = as_date(first_day), as_date(last_day)
     if first > last:
         raise ValueError("first_day must not be after last_day")
-    root = _root(spark, out)
-    stage = run_folder(spark, "archive_backfill_stage")
-    lo_ts = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
-    hi_ts = F.lit(f"{(last + timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
-    analysis = analysis_rows(spark, tables)
-    analysis = analysis.filter((F.col("observation_time") >= lo_ts) & (F.col("observation_time") < hi_ts))
-    start = (first - date(1970, 1, 1)).days * 86400
-    end = (last - date(1970, 1, 1)).days * 86400 + 86399
-    raw = read_table(spark, tables, "raw_readings").filter(F.col("observation_time").between(start, end))
-    staged = {
-        "analysis": (analysis.withColumn("day", F.to_date("observation_time")), ANALYSIS, analysis_folder),
-        "raw": (raw.withColumn("day", F.date_from_unix_date(F.floor(F.col("observation_time") / 86400).cast("int"))), RAW_READINGS, raw_folder),
+    root = _root(spark, out).rstrip("/")
+    run = uuid.uuid4().hex
+    files, stage = Files(spark), f"{root}/_staging/{run}"
+    analysis, raw = analysis_rows(spark, tables), read_table(spark, tables, "raw_readings")
+    lo, hi = (F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz") for day in (first, last + timedelta(days=1)))
+    start, end = ((day - date(1970, 1, 1)).days * 86400 for day in (first, last + timedelta(days=1)))
+    in_range = {
+        "analysis": (analysis.filter((F.col("observation_time") >= lo) & (F.col("observation_time") < hi)), F.to_date("observation_time"), analysis_folder),
+        "raw": (raw.filter(F.col("observation_time").between(start, end - 1)), F.date_from_unix_date(F.floor(F.col("observation_time") / 86400).cast("int")), raw_folder),
     }
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
     counts = []
-    for kind, (rows, schema, folder) in staged.items():
-        path = f"{stage}/{kind}"
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
-        stage_schema = T.StructType(schema.fields + [T.StructField("day", T.DateType())])
-        stored = spark.read.schema(stage_schema).parquet(path) if Files(spark).exists(path) else spark.createDataFrame([], stage_schema)
-
-        def write_day(d: date, rows=stored, schema=schema, folder=folder) -> None:
-            rows.filter(F.col("day") == F.lit(d)).select(*schema.fieldNames()).write.mode("overwrite").parquet(folder(root, d))
-
-        # Each day is its own small job over its own staged partition; the
-        # jobs are submitted concurrently so the cluster runs them side by side.
-        with ThreadPoolExecutor(max_workers=parallel_days) as pool:
-            list(pool.map(write_day, days))
-        per_day = {r["day"]: r["n"] for r in stored.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
-        counts.extend((kind, d, int(per_day.get(d, 0))) for d in days)
-    Files(spark).delete(stage)
+    for kind, (rows, day_of, folder) in in_range.items():
+        staged, empty = f"{stage}/{kind}", f"{stage}/{kind}_empty"
+        dated = rows.withColumn("day", day_of)
+        # Rows of a day go to one task, or to a few if they are many, so that a day has few files.
+        dated.hint("rebalance", "day").write.option("partitionOverwriteMode", "static").partitionBy("day").parquet(staged)
+        spark.createDataFrame([], rows.schema).write.parquet(empty)
+        with_rows = {name.removeprefix("day=") for name in files.children(staged) if name.startswith("day=")}
+        if with_rows:
+            stored = spark.read.schema(dated.schema).parquet(staged)
+            per_day = {r["day"]: r["n"] for r in stored.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+        else:
+            per_day = {}
+
+        def place(day: date, staged=staged, empty=empty, folder=folder, kind=kind, with_rows=with_rows) -> None:
+            new, archive = f"{staged}/day={day.isoformat()}", folder(root, day)
+            if day.isoformat() not in with_rows:
+                files.copy(empty, new)
+            files.mark_complete(new)
+            if files.exists(archive):
+                files.rename(archive, f"{root}/replaced/{run}/{kind}_{day.isoformat()}")
+            files.rename(new, archive)
+
+        with ThreadPoolExecutor(max_workers=RENAMES_AT_ONCE) as pool:
+            list(pool.map(place, days))
+        counts.extend((kind, day, per_day.get(day, 0)) for day in days)
+    files.delete(stage)
     return spark.createDataFrame(counts, COUNTS)
 
 
 def archive_history(spark: SparkSession, tables: str, first_day="2024-01-01", out: str | None = None) -> DataFrame:
-    """Backfill both archives from ``first_day``, by default the first day of
-    the service, to the latest day of the fact table or the raw rows."""
+    """Backfill both archives from ``first_day``, by default the first day of the
+    service, to the latest day of the fact table or the raw rows, or to yesterday
+    if a stray time lies beyond it."""
+    yesterday = (date.today() - timedelta(days=1) - date(1970, 1, 1)).days
     facts = read_table(spark, tables, "observation_facts").agg(F.max(F.unix_date(F.to_date("observation_time")))).first()[0]
     raw = read_table(spark, tables, "raw_readings").agg(F.max(F.floor(F.col("observation_time") / 86400))).first()[0]
     latest = max((d for d in (facts, raw) if d is not None), default=None)
-    if latest is None or date(1970, 1, 1) + timedelta(days=latest) < as_date(first_day):
+    if latest is None or date(1970, 1, 1) + timedelta(days=min(latest, yesterday)) < as_date(first_day):
         return spark.createDataFrame([], COUNTS)
-    return archive_backfill(spark, tables, first_day, date(1970, 1, 1) + timedelta(days=latest), out)
+    return archive_backfill(spark, tables, first_day, date(1970, 1, 1) + timedelta(days=min(latest, yesterday)), out)

@@ -45,7 +45,7 @@ SEQ_FIELD = T.StructField("source_seq", T.LongType())
 
 
 class Files:
-    """Listing and markers through the Hadoop file system of the session."""
+    """Listing, markers and renames through the Hadoop file system of the session."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
@@ -69,6 +69,24 @@ class Files:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
+    def rename(self, path: str, to: str) -> None:
+        """Move a file or folder to a path that doesn't exist yet, making the folders above it."""
+        source, fs = self._fs(path)
+        target, _ = self._fs(to)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"could not rename {path} to {to}")
+
+    def copy(self, path: str, to: str) -> None:
+        source, fs = self._fs(path)
+        target, _ = self._fs(to)
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, source, fs, target, False, self._conf)
+
+    def mark_complete(self, folder: str) -> None:
+        """Add the marker that Spark leaves in a folder it has written."""
+        marker, fs = self._fs(f"{folder}/_SUCCESS")
+        fs.create(marker, True).close()
+
     def delete(self, path: str) -> None:
         p, fs = self._fs(path)
         if fs.exists(p):

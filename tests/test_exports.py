@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from stratus.plans import archive, reports
 from stratus.sources.schemas import CITY_DIM, CONDITION_DIM, OBSERVATION_FACTS, POLL_LOCATIONS, RAW_READINGS
@@ -75,3 +75,26 @@ def test_csv_tells_empty_text_from_null(spark, scratch):
         reports.write_csv(df, f"{scratch}/{i}")
         back = reports.read_csv(spark, f"{scratch}/{i}", df.schema)
         assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_backfill_runs_as_many_jobs_for_a_month_as_for_a_day(spark, scratch):
+    tables = _tables(spark, f"{scratch}/tables", [_fact(i, 1, datetime(2024, 3, i)) for i in range(1, 29)], raw_times=[1709460000])
+    jobs = {}
+    for name, last in (("day", "2024-03-01"), ("month", "2024-03-31")):
+        spark.sparkContext.setJobGroup(name, name)
+        archive.archive_backfill(spark, tables, "2024-03-01", last, f"{scratch}/{name}")
+        jobs[name] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs["month"] <= jobs["day"] + 2
+
+
+def test_backfill_replaces_archives_and_ends_before_stray_times(spark, scratch):
+    # A made-up raw reading has its time in milliseconds.
+    tables = _tables(spark, f"{scratch}/tables", [_fact(1, 1, datetime(2024, 3, 1))], raw_times=[1709251200, 1729520151000])
+    out = f"{scratch}/archive"
+    for _ in range(2):
+        for r in archive.archive_backfill(spark, tables, "2024-03-01", "2024-03-02", out).collect():
+            folder = (archive.analysis_folder if r.archive == "analysis" else archive.raw_folder)(out, r.day)
+            assert spark.read.parquet(folder).count() == r.row_count == (r.day.day == 1)
+    start = date.today() - timedelta(days=3)
+    assert {r.day for r in archive.archive_history(spark, tables, start.isoformat(), out).collect()} == {start + timedelta(days=i) for i in range(3)}
