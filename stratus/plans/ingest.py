@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from stratus.operators.model import denormalize, dimension_columns, upsert_cities, upsert_conditions
 from stratus.operators.readings import facts_from_raw, normalize_readings, with_fact_date
-from stratus.plans.store import WeatherStore
+from stratus.plans.store import MONTHS, WeatherStore, month_number
 from stratus.session import run_folder
 from stratus.sources.payloads import flat_fields, flatten_payloads, validate_payloads, with_obs_date
 from stratus.sources.schemas import FACT_COLUMNS, RAW_COLUMNS, RAW_READINGS
@@ -72,7 +73,7 @@ def _existing_keys(
         parts.append(base.filter(F.col(key).between(lo, hi)).select(key))
     if layer is not None:
         parts.append(
-            layer.filter(F.unix_date("obs_date").between(*days) & (F.col("batch_id") != batch_id) & F.col(key).between(lo, hi)).select(key)
+            layer.filter(F.unix_date("obs_date").between(*days) & ~F.col("batch_id").eqNullSafe(batch_id) & F.col(key).between(lo, hi)).select(key)
         )
     if not parts:
         return None
@@ -123,10 +124,15 @@ def land_raw_batch(store: WeatherStore, accepted: DataFrame, batch_id: int, boun
     store.write_layer(new_raw.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "raw_readings")
 
 
-def upsert_dimensions_batch(store: WeatherStore, accepted: DataFrame, version: int) -> None:
-    """Write dimension version ``version`` from the newest version below it."""
-    store.write_version(upsert_cities(store.cities(below=version), accepted), "city_dim", version)
-    store.write_version(upsert_conditions(store.conditions(below=version), accepted), "condition_dim", version)
+def merge_dimension(store: WeatherStore, name: str, rows: DataFrame, version: int | None = None) -> int:
+    """Merge raw rows into a dimension as its next version; returns the version."""
+
+    def write(before: int | None, version: int) -> None:
+        below = None if before is None else before + 1
+        merged = upsert_cities(store.cities(below), rows) if name == "city_dim" else upsert_conditions(store.conditions(below), rows)
+        store.write_version(merged, name, version)
+
+    return store.commit(name, write, version)
 
 
 def append_facts_batch(store: WeatherStore, accepted: DataFrame, batch_id: int, bounds) -> None:
@@ -138,21 +144,15 @@ def append_facts_batch(store: WeatherStore, accepted: DataFrame, batch_id: int,
     store.write_layer(_anti(facts, keys, "observation_id").withColumn("batch_id", F.lit(batch_id).cast("bigint")), "observation_facts")
 
 
-def load_batch(
-    store: WeatherStore,
-    payloads: DataFrame,
-    batch_id: int,
-    version: int | None = None,
-    rebuild_analysis: bool = True,
-) -> DataFrame:
+def load_batch(store: WeatherStore, payloads: DataFrame, batch_id: int, rebuild_analysis: bool = True) -> DataFrame:
     """Load one batch of landed replies into ``store``; returns the facts it appended.
 
     Order: quarantine, raw landing, both dimensions, facts, analysis, so the
     analysis join never drops a fact whose city arrived in the same batch.
     Replaying the same ``batch_id`` (as a restarted stream does) rewrites the
-    same partitions and the same snapshot version with the same content.
+    same partitions, and merges the same rows into the dimensions, which changes nothing.
     """
-    version = store.next_version() if version is None else version
+    version = store.claim_version()
     staging = store.path(f"_staging/batch_id={batch_id}")
     staged = stage_payloads(payloads, staging)
     accepted = staged.filter(F.col("accepted")).select(*RAW_COLUMNS)
@@ -163,8 +163,8 @@ def load_batch(
     if bounds is not None:
         steps += [
             lambda: land_raw_batch(store, accepted, batch_id, bounds),
-            lambda: store.write_version(upsert_cities(store.cities(below=version), accepted), "city_dim", version),
-            lambda: store.write_version(upsert_conditions(store.conditions(below=version), accepted), "condition_dim", version),
+            lambda: merge_dimension(store, "city_dim", accepted, version),
+            lambda: merge_dimension(store, "condition_dim", accepted, version),
         ]
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         for done in [pool.submit(step) for step in steps]:
@@ -172,7 +172,7 @@ def load_batch(
     if bounds is not None:
         append_facts_batch(store, accepted, batch_id, bounds)
     if rebuild_analysis:
-        rebuild_analysis_table(store, version)
+        refresh_analysis_table(store, batch_id, version)
     store.files.delete(staging)
     return appended_facts(store, batch_id)
 
@@ -187,17 +187,63 @@ def appended_facts(store: WeatherStore, batch_id: int | None = None) -> DataFram
     return layer.select(*FACT_COLUMNS)
 
 
-def rebuild_analysis_table(store: WeatherStore, version: int | None = None) -> DataFrame:
+def _analysis_of(store: WeatherStore, facts: DataFrame, dimensions: tuple[int | None, int | None]) -> DataFrame:
+    """Facts joined to the given versions of both dimensions."""
+    cities, conditions = (None if v is None else v + 1 for v in dimensions)
+    return denormalize(facts, dimension_columns(store.cities(cities), "city"), dimension_columns(store.conditions(conditions), "condition"))
+
+
+def rebuild_analysis_table(store: WeatherStore) -> DataFrame:
     """Replace the analysis table with all facts joined to the current
-    dimensions, as a new snapshot version; returns the snapshot."""
-    version = store.next_version() if version is None else version
-    cities = dimension_columns(store.cities(below=version + 1), "city")
-    conditions = dimension_columns(store.conditions(below=version + 1), "condition")
-    wide = denormalize(store.facts(), cities, conditions).withColumn("obs_month", F.trunc(F.to_date("observation_time"), "month"))
-    store.write_version(wide.sortWithinPartitions("obs_month", "observation_time"), "analysis", version, partition_by="obs_month")
+    dimensions, as a new version; returns the table."""
+
+    def write(before: int | None, version: int) -> None:
+        dimensions = store.dimension_versions()
+        store.write_analysis(_analysis_of(store, store.facts(), dimensions), version, dimensions)
+
+    store.commit("analysis", write)
     return store.analysis()
 
 
+def changed_months(store: WeatherStore, batch_id: int, before: int, dimensions: tuple[int | None, int | None]) -> DataFrame | None:
+    """(number, name) of the months whose analysis rows differ from version ``before`` once a batch is loaded.
+
+    These are the months of the batch's facts, and those with facts of a city or
+    condition whose row is new or has changed up to the given ``dimensions``. None
+    if the dimensions of ``before`` are gone.
+    """
+    joined = store.read_version("analysis", before, MONTHS).select("city_version", "condition_version").first()
+    found = [appended_facts(store, batch_id).select("observation_time")]
+    if joined is None:
+        return None
+    for kind, key, read, old, new in (("city", "city_id", store.cities, joined[0], dimensions[0]), ("condition", "weather_id", store.conditions, joined[1], dimensions[1])):
+        if new == old:
+            continue
+        if old is not None and old not in store.versions(f"{kind}_dim"):
+            return None
+        changed = dimension_columns(read(new + 1), kind).subtract(dimension_columns(read((old or 0) + 1), kind)).select(key)
+        if not changed.isEmpty():
+            found.append(store.facts().join(changed, key, "left_semi").select("observation_time"))
+    month = F.trunc(F.to_date("observation_time"), "month")
+    return reduce(DataFrame.unionByName, found).select(month_number(month).alias("number"), F.concat(F.lit("obs_month="), month.cast("string")).alias("name")).distinct()
+
+
+def refresh_analysis_table(store: WeatherStore, batch_id: int, version: int | None = None) -> None:
+    """Bring the analysis table up to date with a loaded batch, rewriting only the months that change."""
+
+    def write(before: int | None, version: int) -> None:
+        dimensions = store.dimension_versions()
+        months = None if before is None else changed_months(store, batch_id, before, dimensions)
+        if months is None:
+            store.write_analysis(_analysis_of(store, store.facts(), dimensions), version, dimensions)
+            return
+        changed = months.collect()  # a row a month
+        facts = store.facts([m["number"] for m in changed])
+        store.write_analysis(_analysis_of(store, facts, dimensions), version, dimensions, before, [m["name"] for m in changed])
+
+    store.commit("analysis", write, version)
+
+
 def new_batch_id() -> int:
     """A batch id for a one-off batch run: epoch milliseconds."""
     return time.time_ns() // 1_000_000
@@ -259,12 +305,7 @@ def append_observations(spark: SparkSession, tables: str, root: str | None = Non
 def _upsert_job(spark: SparkSession, tables: str, root: str | None, name: str) -> DataFrame:
     store = _store(spark, tables, f"upsert_{name}", root)
     raw = read_table(spark, tables, "raw_readings")
-    version = store.next_version()
-    if name == "city_dim":
-        merged = upsert_cities(store.cities(), raw)
-    else:
-        merged = upsert_conditions(store.conditions(), raw)
-    store.write_version(merged, name, version)
+    merge_dimension(store, name, raw)
     dim = store.cities() if name == "city_dim" else store.conditions()
     return dimension_columns(dim, "city" if name == "city_dim" else "condition")
 

@@ -53,15 +53,14 @@ def rebuild_from_raw(spark: SparkSession, tables: str, root: str | None = None,
     without a city or condition included, and returns the analysis rows.
     """
     store = WeatherStore(spark, root or run_folder(spark, "rebuild_from_raw"))
-    version = store.next_version()
+    version = store.claim_version()
     raw = read_table(spark, tables, "raw_readings")
     no_seq = F.lit(None).cast("bigint").alias("source_seq")
     store.write_version(cities_from_raw(raw, swapped_until).select("*", no_seq), "city_dim", version)
     store.write_version(conditions_from_raw(raw).select("*", no_seq), "condition_dim", version)
     store.write_version(facts_from_raw(raw), "whole_facts", version)
     facts = store.read_version("whole_facts", version, OBSERVATION_FACTS)
-    wide = denormalize(facts, store.cities(), store.conditions()).withColumn("obs_month", F.trunc(F.to_date("observation_time"), "month"))
-    store.write_version(wide, "analysis", version, partition_by="obs_month")
+    store.write_analysis(denormalize(facts, store.cities(), store.conditions()), version, (version, version))
     return store.analysis().select(*ANALYSIS_COLUMNS)
 
 
@@ -78,7 +77,7 @@ def distinct_readings(facts: DataFrame) -> DataFrame:
 def deduplicate_facts(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Write the fact table with every reading stored once as a new version, and return it."""
     store = WeatherStore(spark, root or run_folder(spark, "deduplicate_facts"))
-    version = store.next_version()
+    version = store.claim_version()
     store.write_version(distinct_readings(read_table(spark, tables, "observation_facts")), "whole_facts", version)
     return store.read_version("whole_facts", version, OBSERVATION_FACTS)
 

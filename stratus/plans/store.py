@@ -2,29 +2,39 @@
 
 Layout under ``root`` (any Hadoop-compatible URI):
 
-* ``raw_readings/obs_date=<d>/batch_id=<b>/`` and
-  ``observation_facts/obs_date=<d>/batch_id=<b>/``: appended rows.  Each
-  batch overwrites only its own partitions, so a replayed batch replaces its
-  output instead of doubling it.
+* ``raw_readings/g=<g>/obs_date=<d>/batch_id=<b>/`` and the same for
+  ``observation_facts``: appended rows.  Each batch overwrites only its own
+  partitions, so a replayed batch replaces its output instead of doubling it.
+  ``g`` counts the merges of small files (:mod:`stratus.plans.compaction`);
+  ``<layer>_days/v=<n>/`` names the folders that hold the rows of each date
+  merged so far, and version ``n`` takes loads in generation ``g=<n>``.
 * ``quarantine/batch_id=<b>/``: rejected replies with their reason.
-* ``city_dim/v=<n>/``, ``condition_dim/v=<n>/``, ``analysis/v=<n>/``: whole
-  snapshots.  Readers take the newest version whose ``_SUCCESS`` marker
-  exists, so they see an old or a new snapshot, never a partial one.
+* ``city_dim/v=<n>/``, ``condition_dim/v=<n>/``: whole snapshots.
+* ``analysis/v=<n>/``: which folder ``analysis_months/v=<k>/obs_month=<m>/``
+  holds each month of the analysis table, so that a new version rewrites only
+  the months that changed.
+
+Readers take the newest version whose ``_SUCCESS`` marker exists, so they see an
+old or a new snapshot, never a partial one.
 
 The base tables (the folder the store starts from) are read in place and
 never copied: facts and raw rows are the base rows plus the appended layers,
 and version 0 of each dimension is the base dimension.
 
-A store has one writer at a time: the batch ingest (which takes the next free
-version) or one stream (which uses its micro-batch number plus one).
+Several runs can write snapshots at a time: a run claims a version number by
+creating a file that only one run can create, and builds its version again if
+another run has committed one meanwhile.  Batches of loads need ids of their own,
+so a store takes one stream, whose ids are its micro-batch numbers.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,8 +50,15 @@ from stratus.sources.schemas import (
 from stratus.sources.tables import read_table
 
 LAYER_PARTS = [T.StructField("obs_date", T.DateType()), T.StructField("batch_id", T.LongType())]
+LAYERS = {"observation_facts": OBSERVATION_FACTS, "raw_readings": RAW_READINGS}
 KEPT_VERSIONS = 2  # a replayed micro-batch needs the version before its own
 SEQ_FIELD = T.StructField("source_seq", T.LongType())
+SNAPSHOTS = ("city_dim", "condition_dim", "analysis", "whole_facts")
+
+# Which version's folder holds a month, and the dimension versions it was last joined with.
+MONTHS = T.StructType([T.StructField("month", T.StringType())] + [T.StructField(c, T.LongType()) for c in ("data_version", "city_version", "condition_version")])
+# A folder below the root that holds the merged rows of a date.
+DAYS = T.StructType([T.StructField("obs_date", T.DateType()), T.StructField("folder", T.StringType())])
 
 
 class Files:
@@ -77,6 +94,17 @@ class Files:
         if not fs.rename(source, target):
             raise OSError(f"could not rename {path} to {to}")
 
+    def create_new(self, path: str) -> bool:
+        """Create an empty file; false if it exists, so that of several runs only one succeeds."""
+        p, fs = self._fs(path)
+        try:
+            fs.create(p, False).close()
+        except Py4JJavaError:
+            if fs.exists(p):
+                return False
+            raise
+        return True
+
     def copy(self, path: str, to: str) -> None:
         source, fs = self._fs(path)
         target, _ = self._fs(to)
@@ -108,31 +136,53 @@ class WeatherStore:
         self.files = Files(spark)
         self.keep_hours = keep_hours
         self._made: dict[tuple[str, int], float] = {}
+        self._months_made: dict[tuple[int, str], float] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     # ---- appended layers -------------------------------------------------
-    def _layer(self, name: str, schema: T.StructType) -> DataFrame | None:
-        path = self.path(name)
+    def loads(self, name: str) -> DataFrame | None:
+        """Rows of a layer loaded since its small files were last merged, with ``obs_date`` and ``batch_id``."""
+        path = self._loads_path(name)
         if not any(c.startswith("obs_date=") for c in self.files.children(path)):
             return None
-        return self.spark.read.schema(T.StructType(schema.fields + LAYER_PARTS)).parquet(path)
+        return self.spark.read.schema(T.StructType(LAYERS[name].fields + LAYER_PARTS)).parquet(path)
+
+    def merged_days(self, name: str, keep: Callable[[str], bool] = lambda folder: True) -> DataFrame | None:
+        """Rows of a layer in the folders of its merged dates, with ``obs_date``; ``batch_id`` is null where loads were merged."""
+        version = self.latest_version(f"{name}_days")
+        if version is None:
+            return None
+        folders = [r["folder"] for r in self.read_version(f"{name}_days", version, DAYS).select("folder").collect() if keep(r["folder"])]
+        if not folders:
+            return None
+        parts = [T.StructField("g", T.IntegerType()), T.StructField("v", T.IntegerType()), T.StructField("part", T.IntegerType())]
+        reader = self.spark.read.schema(T.StructType(LAYERS[name].fields + LAYER_PARTS + parts)).option("basePath", self.path(name))
+        return reader.parquet(*(self.path(f) for f in folders)).drop("g", "v", "part")
+
+    def _loads_path(self, name: str) -> str:
+        return self.path(f"{name}/g={self.latest_version(f'{name}_days') or 0}")
+
+    def _layer(self, name: str) -> DataFrame | None:
+        parts = [p for p in (self.loads(name), self.merged_days(name)) if p is not None]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def appended_facts(self) -> DataFrame | None:
-        return self._layer("observation_facts", OBSERVATION_FACTS)
+        return self._layer("observation_facts")
 
     def appended_raw(self) -> DataFrame | None:
-        return self._layer("raw_readings", RAW_READINGS)
+        return self._layer("raw_readings")
 
-    def facts(self) -> DataFrame:
-        """All fact rows: base facts plus every appended batch."""
+    def facts(self, months: list[int] | None = None) -> DataFrame:
+        """All fact rows: base facts plus every appended batch; with ``months``
+        (numbers as :func:`month_number` gives) only those of these months."""
         parts = []
         if self.base:
-            parts.append(read_table(self.spark, self.base, "observation_facts"))
+            parts.append(_in_months(read_table(self.spark, self.base, "observation_facts"), "observation_time", months))
         layer = self.appended_facts()
         if layer is not None:
-            parts.append(layer.select(*FACT_COLUMNS))
+            parts.append(_in_months(layer, "obs_date", months).select(*FACT_COLUMNS))
         return _union(self.spark, parts, OBSERVATION_FACTS)
 
     def raw(self) -> DataFrame:
@@ -147,12 +197,20 @@ class WeatherStore:
 
     def write_layer(self, rows: DataFrame, name: str) -> None:
         """Overwrite this batch's partitions of an appended layer (rows carry
-        ``obs_date`` and ``batch_id``)."""
+        ``obs_date`` and ``batch_id``).
+
+        Rows of a date go to one task, or to a few if they are many, so that a
+        date gets few files. Within a file they lie in the order of their ids, so
+        that a search for ids reads few row groups.
+        """
+        key = LAYERS[name].fieldNames()[0]
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", "obs_date")
+            .sortWithinPartitions("obs_date", "batch_id", key)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("obs_date", "batch_id")
-            .parquet(self.path(name))
+            .parquet(self._loads_path(name))
         )
 
     # ---- quarantine ------------------------------------------------------
@@ -226,23 +284,98 @@ class WeatherStore:
         return self._dimension("condition_dim", CONDITION_DIM, below)
 
     def analysis(self, with_date: bool = False) -> DataFrame:
-        """Newest committed analysis snapshot (19 columns).
+        """Newest committed analysis table (19 columns).
 
-        The snapshot is partitioned by ``obs_month``, the first day of the
+        The table is partitioned by ``obs_month``, the first day of the
         month of ``observation_time`` (a dozen folders a year, each large);
         with ``with_date`` that column is kept, and
         :func:`stratus.operators.analysis.filter_period` then prunes the
-        snapshot to the period's months.
+        table to the period's months.
         """
         schema = T.StructType(ANALYSIS.fields + [T.StructField("obs_month", T.DateType())])
-        v = self.latest_version("analysis")
-        rows = self.spark.createDataFrame([], schema) if v is None else self.read_version("analysis", v, schema)
+        version = self.latest_version("analysis")
+        months = [] if version is None else self.read_version("analysis", version, MONTHS).collect()
+        folders = [self.path(f"analysis_months/v={m['data_version']}/{m['month']}") for m in months]
+        if folders:
+            reader = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("v", T.LongType())]))
+            rows = reader.option("basePath", self.path("analysis_months")).parquet(*folders).drop("v")
+        else:
+            rows = self.spark.createDataFrame([], schema)
         return rows if with_date else rows.select(*ANALYSIS.fieldNames())
 
+    def dimension_versions(self) -> tuple[int | None, int | None]:
+        """The newest versions of the city and the condition dimension."""
+        return self.latest_version("city_dim"), self.latest_version("condition_dim")
+
+    def write_analysis(self, rows: DataFrame, version: int, dimensions: tuple[int | None, int | None], before: int | None = None, replaced: list[str] | None = None) -> None:
+        """Write analysis rows, joined to the given dimension versions, as a new version of the table.
+
+        With ``before``, an earlier version, its months stay as they are but for
+        those in ``replaced`` (names of month folders), whose rows are given.
+        """
+        dated = rows.withColumn("obs_month", F.trunc(F.to_date("observation_time"), "month"))
+        data = f"{self.path('analysis_months')}/v={version}"
+        spread = dated.hint("rebalance", "obs_month").sortWithinPartitions("obs_month", "observation_time")
+        spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("obs_month").parquet(data)
+        months = [(name, version, *dimensions) for name in self.files.children(data) if name.startswith("obs_month=")]
+        if before is not None:
+            months += [(m["month"], m["data_version"], *dimensions) for m in self.read_version("analysis", before, MONTHS).collect() if m["month"] not in replaced]
+        self.write_version(self.spark.createDataFrame(months, MONTHS).coalesce(1), "analysis", version)
+        for name, made in [*self._months_made.items()]:
+            if time.monotonic() - made >= self.keep_hours * 3600 and name not in {(v, month) for month, v, *_ in months}:
+                self.files.delete(f"{self.path('analysis_months')}/v={name[0]}/{name[1]}")
+                del self._months_made[name]
+        self._months_made |= {(version, name): time.monotonic() for name, v, *_ in months if v == version}
+
     def next_version(self) -> int:
-        """One above every committed snapshot version of the store."""
-        vs = [v for name in ("city_dim", "condition_dim", "analysis") for v in self.versions(name)]
-        return (max(vs) if vs else 0) + 1
+        """One above every snapshot version of the store, committed or claimed."""
+        vs = [v for name in SNAPSHOTS for v in self.versions(name)] + [int(c) for c in self.files.children(self.path("_claims"))]
+        return max(vs, default=0) + 1
+
+    def claim_version(self) -> int:
+        """A version number that no other run gets, even one that asks at the same time."""
+        version = self.next_version()
+        while not self.files.create_new(self.path(f"_claims/{version}")):
+            version += 1
+        return version
+
+    def commit(self, name: str, write: Callable[[int | None, int], None], version: int | None = None) -> int:
+        """Build a new version of snapshot ``name`` from the newest one; returns its number.
+
+        ``write`` gets the number of the newest version, if any, and the new one's.
+        If another run has committed a version meanwhile, it is called again with
+        that one, so that neither run's changes are lost. ``version`` is a claimed
+        number, used unless a higher one is there.
+        """
+        own: set[int] = set()
+        while True:
+            known = set(self.versions(name)) - own
+            if version is None or version < max(known, default=0):
+                version = self.claim_version()
+            write(max(known, default=None), version)
+            own.add(version)
+            if set(self.versions(name)) - own <= known:
+                return version
+            version = None
+
+
+def month_number(day: Column) -> Column:
+    """Months since year 0, which also holds months that Python's dates don't reach."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def _in_months(rows: DataFrame, column: str, months: list[int] | None) -> DataFrame:
+    """Rows whose date or time lies in one of ``months``, as ranges that reach the scan."""
+    if months is None:
+        return rows
+
+    def first_day(month: int) -> Column:
+        return F.make_date(F.lit(month // 12), F.lit(month % 12 + 1), F.lit(1)).cast(rows.schema[column].dataType)
+
+    starts = [m for m in months if m - 1 not in months]
+    ends = [m for m in months if m + 1 not in months]
+    ranges = [(F.col(column) >= first_day(a)) & (F.col(column) < first_day(b + 1)) for a, b in zip(sorted(starts), sorted(ends), strict=True)]
+    return rows.filter(reduce(Column.__or__, ranges, F.lit(False)))
 
 
 def _union(spark: SparkSession, parts: list[DataFrame], schema: T.StructType) -> DataFrame:

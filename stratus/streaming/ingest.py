@@ -90,7 +90,7 @@ def run_ingest_stream(store: WeatherStore, stream: DataFrame, checkpoint: str, a
     """Run the hourly ingest over ``stream`` into ``store``, one load per micro-batch."""
 
     def load(batch: DataFrame, epoch: int) -> None:
-        load_batch(store, batch, batch_id=epoch, version=epoch + 1)
+        load_batch(store, batch, batch_id=epoch)
 
     return _run(stream.writeStream.foreachBatch(load), checkpoint, available_now, interval)
 

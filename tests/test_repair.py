@@ -62,8 +62,8 @@ def test_superseded_versions_go_and_a_replay_stays_right(spark, scratch):
     batches = [payloads_df(spark, [(i, 200, reply(id=i, name=f"City {i}", dt=1729520151 + i))]) for i in range(1, 5)]
     store = WeatherStore(spark, scratch, keep_hours=0)
     for epoch, batch in enumerate(batches):
-        load_batch(store, batch, batch_id=epoch, version=epoch + 1)
+        load_batch(store, batch, batch_id=epoch)
     assert store.versions("analysis") == store.versions("city_dim") == [3, 4]
-    load_batch(store, batches[3], batch_id=3, version=4)
+    load_batch(store, batches[3], batch_id=3)
     assert sorted(r.city_id for r in store.cities().collect()) == [1, 2, 3, 4]
     assert store.analysis().count() == 4

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from helpers import payloads_df, reply
+from pyspark.sql import DataFrame
 
-from stratus.plans.ingest import appended_facts, load_batch
-from stratus.plans.store import WeatherStore
+from stratus.operators.model import upsert_cities
+from stratus.plans.ingest import appended_facts, load_batch, merge_dimension, rebuild_analysis_table
+from stratus.plans.store import MONTHS, WeatherStore
+from stratus.sources.payloads import flatten_payloads
 
 
 def _batch(spark):
@@ -86,3 +92,56 @@ def test_period_reads_of_the_snapshot_prune_partitions(spark, scratch):
     assert filter_period(store.analysis(with_date=True), "2024-10-22", "2024-10-23").count() == 0
     assert filter_period(store.analysis(with_date=True), "2024-11-01", "2024-12-01").count() == 0
     assert store.analysis().columns[-1] == "clouds"
+
+
+def _month_versions(store):
+    table = store.read_version("analysis", store.latest_version("analysis"), MONTHS)
+    return {r.month.removeprefix("obs_month="): r.data_version for r in table.collect()}
+
+
+def test_a_load_rewrites_only_months_that_change(spark, scratch):
+    # Made-up replies: city 10 has readings in three months, city 20 in one.
+    def load(batch_id, *rows):
+        load_batch(store, payloads_df(spark, [(seq, 200, reply(id=city, name=name, dt=int(datetime(2024, month, 5, tzinfo=UTC).timestamp()))) for seq, city, name, month in rows]), batch_id)
+
+    store = WeatherStore(spark, scratch)
+    load(1, (1, 10, "Ten", 3), (2, 10, "Ten", 4), (3, 10, "Ten", 6), (4, 20, "Twenty", 5))
+    first = _month_versions(store)
+    assert set(first) == {"2024-03-01", "2024-04-01", "2024-05-01", "2024-06-01"} and len(set(first.values())) == 1
+    load(2, (5, 10, "Ten", 4))
+    second = _month_versions(store)
+    assert {m for m in second if second[m] != first[m]} == {"2024-04-01"}
+    load(3, (6, 10, "Ten renamed", 6))
+    third = _month_versions(store)
+    assert {m for m in third if third[m] != second[m]} == {"2024-03-01", "2024-04-01", "2024-06-01"}
+    expected = rebuild_analysis_table(WeatherStore(spark, scratch)).collect()
+    load(4, (7, 30, "Thirty", 7))
+    assert sorted(map(tuple, store.analysis().filter("city_id != 30").collect())) == sorted(map(tuple, expected))
+    assert {r.city_name for r in expected} == {"Ten renamed", "Twenty"} and len(expected) == 6
+
+
+def test_two_runs_on_one_store_lose_nothing(spark, scratch):
+    """A run commits a version while another builds one from the same state."""
+    one, two = WeatherStore(spark, scratch), WeatherStore(spark, scratch)
+    rows = {i: flatten_payloads(payloads_df(spark, [(i, 200, reply(id=i, name=f"City {i}"))])) for i in (1, 2)}
+    assert len({store.claim_version() for store in (one, two, one, two)}) == 4
+    calls = []
+
+    def write(before, version):
+        merged = upsert_cities(one.cities(None if before is None else before + 1), rows[1])
+        if not calls:
+            merge_dimension(two, "city_dim", rows[2])
+        calls.append(before)
+        one.write_version(merged, "city_dim", version)
+
+    one.commit("city_dim", write)
+    assert len(calls) == 2
+    assert sorted(r.city_id for r in one.cities().collect()) == [1, 2]
+
+
+def test_a_load_leaves_one_file_for_each_date(spark, scratch):
+    store = WeatherStore(spark, scratch)
+    days = [payloads_df(spark, [(i, 200, reply(dt=1729520151 + 3600 * i))]) for i in range(60)]
+    load_batch(store, reduce(DataFrame.union, days).repartition(8), batch_id=1, rebuild_analysis=False)
+    files = store.appended_facts().select("obs_date", "_metadata.file_path").distinct().collect()
+    assert len(files) == len({r.obs_date for r in files}) == 4
