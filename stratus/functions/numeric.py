@@ -103,15 +103,19 @@ def mean_2dp(col: Column | str) -> Column:
     return mean_2dp_of(*exact_sums(col))
 
 
-def mean_exact(col: Column | str) -> Column:
-    """Aggregate: the exact mean of a measure as a double, unrounded; null when there is no value."""
-    millions, whole, rest, huge, n = exact_sums(col)
+def mean_exact_of(millions: Column, whole: Column, rest: Column, huge: Column, n: Column) -> Column:
+    """The mean that ``exact_sums`` give as a double, unrounded; null when there is no value."""
     short = whole.cast("double") / (n * SCALE).cast("double")
     full = _total(millions, whole, rest).cast("double") / (n.cast("double") * float(SCALE * REST))
     mean = F.when(huge.isNotNull(), _as_double(millions, whole, rest, huge) / n).when((rest == 0) & millions.isNull(), short).otherwise(full)
     return F.when(n > 0, mean)
 
 
+def mean_exact(col: Column | str) -> Column:
+    """Aggregate: the exact mean of a measure as a double, unrounded; null when there is no value."""
+    return mean_exact_of(*exact_sums(col))
+
+
 def pct_1dp(count: Column, total: Column) -> Column:
     """``count * 100 / total`` rounded to one decimal, halves to even."""
     return half_even_div(count * 1000, total).cast("double") / 10.0

@@ -117,8 +117,12 @@ def widest_temperature_spread(period: DataFrame) -> DataFrame:
     """
     both = F.when(not_nan("temp_max").isNotNull() & not_nan("temp_min").isNotNull(), F.col("temp_max") - F.col("temp_min"))
     gaps = _named(period).select("city_name", both.alias("gap"))
-    per_city = gaps.groupBy("city_name").agg(mean_exact("gap").alias("temp_variation")).filter(F.col("temp_variation").isNotNull())
-    top2 = per_city.orderBy(F.desc("temp_variation"), "city_name").limit(2)
+    return single_leader(gaps.groupBy("city_name").agg(mean_exact("gap").alias("temp_variation")))
+
+
+def single_leader(per_city: DataFrame) -> DataFrame:
+    """The row with the largest ``temp_variation``; none when several share it."""
+    top2 = per_city.filter(F.col("temp_variation").isNotNull()).orderBy(F.desc("temp_variation"), "city_name").limit(2)
     lead = F.max("temp_variation").over(Window.partitionBy())
     n_lead = F.count(F.lit(1)).over(Window.partitionBy("temp_variation"))
     return (

@@ -81,7 +81,11 @@ def temperature_box_stats(analysis: DataFrame) -> DataFrame:
     its count, and the whisker pass runs over the same histogram.
     """
     temps = analysis.filter(F.col("city_name").isNotNull()).select("city_name", not_nan("temperature").alias("t")).filter(F.col("t").isNotNull())
-    hist = temps.groupBy("city_name", "t").agg(F.count(F.lit(1)).alias("w"))
+    return box_stats(temps.groupBy("city_name", "t").agg(F.count(F.lit(1)).alias("w")))
+
+
+def box_stats(hist: DataFrame) -> DataFrame:
+    """:func:`temperature_box_stats` from ``city_name, t, w``: how often a city has each temperature."""
     per_city = Window.partitionBy("city_name")
     quart = F.percentile(F.col("t"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("w")).over(per_city)
     staged = hist.withColumn("_q", quart).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.operators import analysis as ops
-from stratus.operators import dashboard as dash
+from stratus.operators.summaries import chart_datasets, chart_summary, period_answers, period_summary
 from stratus.plans.analysis import analysis_rows
 from stratus.session import run_folder
 from stratus.sources.schemas import ANALYSIS, ANALYSIS_COLUMNS, CITY_DIM, CONDITION_DIM, OBSERVATION_FACTS
@@ -31,10 +31,6 @@ CSV_OPTIONS = {
     "multiLine": "true",
 }
 
-# The columns that the charts need, and those that the period questions need.
-CHART_COLUMNS = ["observation_time", "city_name", "weather_condition", "temperature", "humidity", "wind_speed"]
-REPORT_COLUMNS = ["observation_id", *CHART_COLUMNS, "temp_min", "temp_max", "rain", "clouds"]
-
 # What the reader puts in place of a quoted empty field, to tell empty text from null.
 EMPTY_TEXT = "\0"
 
@@ -53,14 +49,14 @@ def _long_form(name: str, df: DataFrame) -> DataFrame:
 def period_report(
     spark: SparkSession, tables: str, start=None, end=None, threshold: float = 40.0, work: str | None = None
 ) -> dict[str, DataFrame]:
-    """The twelve period questions over one filtered copy of the period rows.
+    """The twelve period questions, each as a lazy DataFrame.
 
-    The period rows are filtered and written once; each answer is a lazy
-    DataFrame over that copy.
+    The period rows are scanned once for a small summary that answers eleven
+    questions. The spikes are single readings, found by a filter that reaches the scan.
     """
-    path = f"{work or run_folder(spark, 'period_report')}/period"
-    period = _materialise(ops.filter_period(analysis_rows(spark, tables), start, end).select(*REPORT_COLUMNS), path)
-    answers = {name: fn(period) for name, fn in ops.PERIOD_ANALYSES.items() if name != "temperature_spikes"}
+    path = f"{work or run_folder(spark, 'period_report')}/summary"
+    period = ops.filter_period(analysis_rows(spark, tables), start, end)
+    answers = period_answers(_materialise(period_summary(period), path))
     answers["temperature_spikes"] = ops.temperature_spikes(period, threshold)
     return {name: answers[name] for name in ops.PERIOD_ANALYSES}
 
@@ -79,17 +75,10 @@ def period_report_rows(spark: SparkSession, tables: str, start=None, end=None, t
 def dashboard_datasets(spark: SparkSession, tables: str, work: str | None = None) -> dict[str, DataFrame]:
     """The six chart datasets of the dashboard over all analysis rows:
     average temperature and strongest wind per city, condition share,
-    temperature trend, metric matrix and box statistics."""
-    path = f"{work or run_folder(spark, 'dashboard_datasets')}/analysis"
-    rows = _materialise(analysis_rows(spark, tables).select(*CHART_COLUMNS), path)
-    return {
-        "avg_temperature": ops.average_temperature(rows),
-        "max_wind_by_city": ops.max_wind_by_city(rows),
-        "condition_share": dash.condition_share(rows),
-        "temperature_trend": dash.temperature_trend(rows),
-        "metric_matrix": dash.metric_matrix(rows),
-        "temperature_box_stats": dash.temperature_box_stats(rows),
-    }
+    temperature trend, metric matrix and box statistics. One scan of the rows gives
+    a small summary that all six read."""
+    path = f"{work or run_folder(spark, 'dashboard_datasets')}/summary"
+    return chart_datasets(_materialise(chart_summary(analysis_rows(spark, tables)), path))
 
 
 def dashboard_datasets_rows(spark: SparkSession, tables: str) -> DataFrame:
