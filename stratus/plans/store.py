@@ -7,7 +7,7 @@ Layout under ``root`` (any Hadoop-compatible URI):
   partitions, so a replayed batch replaces its output instead of doubling it.
   ``g`` counts the merges of small files (:mod:`stratus.plans.compaction`);
   ``<layer>_days/v=<n>/`` names the folders that hold the rows of each date
-  merged so far, and version ``n`` takes loads in generation ``g=<n>``.
+  up to merge ``n``, and later loads go to ``g=<n>``.
 * ``quarantine/batch_id=<b>/``: rejected replies with their reason.
 * ``city_dim/v=<n>/``, ``condition_dim/v=<n>/``: whole snapshots.
 * ``analysis/v=<n>/``: which folder ``analysis_months/v=<k>/obs_month=<m>/``
@@ -57,8 +57,8 @@ SNAPSHOTS = ("city_dim", "condition_dim", "analysis", "whole_facts")
 
 # Which version's folder holds a month, and the dimension versions it was last joined with.
 MONTHS = T.StructType([T.StructField("month", T.StringType())] + [T.StructField(c, T.LongType()) for c in ("data_version", "city_version", "condition_version")])
-# A folder below the root that holds the merged rows of a date.
-DAYS = T.StructType([T.StructField("obs_date", T.DateType()), T.StructField("folder", T.StringType())])
+# A folder below the root that holds rows of a date from before the last merge.
+DAYS = T.StructType([T.StructField("obs_date", T.StringType()), T.StructField("folder", T.StringType())])
 
 
 class Files:
@@ -142,30 +142,32 @@ class WeatherStore:
         return f"{self.root}/{name}"
 
     # ---- appended layers -------------------------------------------------
-    def loads(self, name: str) -> DataFrame | None:
-        """Rows of a layer loaded since its small files were last merged, with ``obs_date`` and ``batch_id``."""
-        path = self._loads_path(name)
-        if not any(c.startswith("obs_date=") for c in self.files.children(path)):
-            return None
-        return self.spark.read.schema(T.StructType(LAYERS[name].fields + LAYER_PARTS)).parquet(path)
+    def loads_path(self, name: str) -> str:
+        """Folder that takes new loads of a layer."""
+        return self.path(f"{name}/g={self.latest_version(f'{name}_days') or 0}")
 
-    def merged_days(self, name: str, keep: Callable[[str], bool] = lambda folder: True) -> DataFrame | None:
-        """Rows of a layer in the folders of its merged dates, with ``obs_date``; ``batch_id`` is null where loads were merged."""
-        version = self.latest_version(f"{name}_days")
-        if version is None:
-            return None
-        folders = [r["folder"] for r in self.read_version(f"{name}_days", version, DAYS).select("folder").collect() if keep(r["folder"])]
-        if not folders:
-            return None
-        parts = [T.StructField("g", T.IntegerType()), T.StructField("v", T.IntegerType()), T.StructField("part", T.IntegerType())]
-        reader = self.spark.read.schema(T.StructType(LAYERS[name].fields + LAYER_PARTS + parts)).option("basePath", self.path(name))
-        return reader.parquet(*(self.path(f) for f in folders)).drop("g", "v", "part")
+    def layer_parts(self, name: str) -> list[DataFrame]:
+        """The rows of a layer with ``obs_date`` and ``batch_id``: those loaded since its last merge, and those before.
 
-    def _loads_path(self, name: str) -> str:
-        return self.path(f"{name}/g={self.latest_version(f'{name}_days') or 0}")
+        ``batch_id`` is null in merged files. A part is one file scan.
+        """
+        version, folders = self.latest_version(f"{name}_days"), []
+        if version is not None:
+            folders = [r["folder"] for r in self.read_version(f"{name}_days", version, DAYS).select("folder").collect()]  # a row a date
+        if any(c.startswith("obs_date=") for c in self.files.children(self.loads_path(name))):
+            folders.append(self.loads_path(name).removeprefix(f"{self.root}/"))
+        parts = []
+        for kind, keys in (("g", LAYER_PARTS), ("v", [LAYER_PARTS[0], T.StructField("part", T.IntegerType())])):
+            paths = [self.path(f) for f in folders if f.startswith(f"{name}/{kind}=")]
+            if paths:
+                schema = T.StructType([*LAYERS[name].fields, T.StructField(kind, T.LongType()), *keys])
+                rows = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths)
+                parts.append(rows if kind == "g" else rows.withColumn("batch_id", F.lit(None).cast("bigint")))
+        return parts
 
     def _layer(self, name: str) -> DataFrame | None:
-        parts = [p for p in (self.loads(name), self.merged_days(name)) if p is not None]
+        columns = [*LAYERS[name].fieldNames(), "obs_date", "batch_id"]
+        parts = [p.select(*columns) for p in self.layer_parts(name)]
         return reduce(DataFrame.unionByName, parts) if parts else None
 
     def appended_facts(self) -> DataFrame | None:
@@ -210,7 +212,7 @@ class WeatherStore:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("obs_date", "batch_id")
-            .parquet(self._loads_path(name))
+            .parquet(self.loads_path(name))
         )
 
     # ---- quarantine ------------------------------------------------------

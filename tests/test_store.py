@@ -143,5 +143,5 @@ def test_a_load_leaves_one_file_for_each_date(spark, scratch):
     store = WeatherStore(spark, scratch)
     days = [payloads_df(spark, [(i, 200, reply(dt=1729520151 + 3600 * i))]) for i in range(60)]
     load_batch(store, reduce(DataFrame.union, days).repartition(8), batch_id=1, rebuild_analysis=False)
-    files = store.appended_facts().select("obs_date", "_metadata.file_path").distinct().collect()
+    files = store.layer_parts("observation_facts")[0].select("obs_date", "_metadata.file_path").distinct().collect()
     assert len(files) == len({r.obs_date for r in files}) == 4
