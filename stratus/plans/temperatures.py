@@ -1,4 +1,4 @@
-"""Daily temperature anomalies and a one-week forecast per city."""
+"""Daily temperature anomalies, heat waves and a one-week forecast per city."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from stratus.functions.units import EPOCH_NTZ, as_ntz_literal
 from stratus.sources.tables import read_table
 
 USUAL_DAYS = 30
+HOT = 40.0
+WAVE_DAYS = 3
 AS_OF = "2024-11-24 00:00:00"
 FORECAST_HOURS = 168
 MEMORY_DAYS = 3.0  # a reading this much older than another weighs 1/e of it
@@ -38,6 +40,21 @@ def temperature_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     return means.select("city_id", "day", "avg_temperature", "usual_temperature", anomaly.alias("anomaly"))
 
 
+def heat_waves(spark: SparkSession, tables: str, threshold: float = HOT, min_days: int = WAVE_DAYS) -> DataFrame:
+    """``city_id, first_day, last_day, n_days, peak_temperature`` of every run of at least ``min_days`` hot days.
+
+    A day is hot if one of its readings is above ``threshold``. Readings collapse to
+    hot days before the search for runs; in a run, day and place among the city's
+    hot days grow alike.
+    """
+    readings = usable_temperatures(read_table(spark, tables, "observation_facts")).filter(F.col("temperature") > threshold)
+    days = readings.groupBy("city_id", F.to_date("observation_time").alias("day")).agg(F.max("temperature").alias("peak"))
+    run = F.unix_date("day") - F.row_number().over(Window.partitionBy("city_id").orderBy("day"))
+    runs = days.withColumn("run", run).groupBy("city_id", "run")
+    waves = runs.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("n_days"), F.max("peak").alias("peak_temperature"))
+    return waves.filter(F.col("n_days") >= min_days).drop("run")
+
+
 def forecast_temperatures(facts: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """``city_id, forecast_time, temperature`` for the 168 hours from ``as_of``, learned from earlier readings.
 
