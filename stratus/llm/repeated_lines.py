@@ -68,13 +68,15 @@ def _doubled(names: Column, half: int) -> Column:
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, text_hash, lines): the numbers, among lines that aren't blank, of those that repeat an earlier run.
 
-    Earlier means a smaller (doc_id, text hash, line); a null doc_id comes first.
+    Earlier means a smaller (doc_id, text hash, line); a null doc_id comes first. A
+    copy that overlaps the first one doesn't count, so the first copy stays whole.
     """
     runs = written(_runs(documents, min_words), "line-runs")
     place = F.struct("doc_id", "text_hash", "first")
     name = ["length", "head", "tail"]
     firsts = runs.groupBy(*name).agg(F.min(place).alias("kept"), F.max(place).alias("last")).filter("kept < last").drop("last")
-    later = runs.join(firsts, name).filter(place > F.col("kept"))
+    in_kept = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & F.col("text_hash").eqNullSafe(F.col("kept.text_hash")) & (F.col("first") < F.col("kept.first") + F.col("length"))
+    later = runs.join(firsts, name).filter((place > F.col("kept")) & ~in_kept)
     lines = later.select("doc_id", "text_hash", F.explode(F.expr("sequence(first, first + length - 1)")).alias("line"))
     return lines.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines"))
 
