@@ -167,4 +167,6 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     whole = sizes.join(short, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")) & (F.col("n_words") == F.col("length")), "left_semi")
     found = hits.filter(F.col("length") == WINDOW_WORDS).select("doc_id", "text_hash").union(whole.select("doc_id", "text_hash"))
     bad = written(found.select(F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct(), "contaminated")
-    return documents.join(broadcast_within(bad, BROADCAST_ROWS), documents["doc_id"].eqNullSafe(F.col("bad_id")) & (F.xxhash64(documents["text"]) == F.col("bad_hash")), "left_anti")
+    rows = documents.select(F.struct("*").alias("row"))  # so that no column of theirs clashes
+    same = F.col("row.doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("row.text") == F.col("bad_hash"))
+    return rows.join(broadcast_within(bad, BROADCAST_ROWS), same, "left_anti").select("row.*")

@@ -26,6 +26,8 @@ UNKNOWN = "und"
 FEW_LANGUAGES = 5  # up to here every way to split the languages in two is a bit
 CODE_BITS = 31  # beyond, so many seeded random splits
 AMBIGUOUS = 0.8  # answers with a lower score are ambiguous
+LEAST_SHARE = 0.01  # of the labelled documents; rarer languages are too little to train on
+OTHERS = "(others)"
 PIECE = 1 << 20  # bytes of a text looked at at a time
 
 _PLAIN = np.arange(256, dtype=np.uint32)
@@ -137,13 +139,29 @@ def language_report(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", in_fold(F.col("doc_id"), 4).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
-def drop_unknown_languages(documents: DataFrame) -> DataFrame:
-    """The documents, all their columns kept, whose text is in some language: those without a letter go.
+def _common_languages(labelled: DataFrame, least_share: float) -> list[str]:
+    """The labels that at least ``least_share`` of the labelled texts have: at most 1 / ``least_share``."""
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return sorted(r["lang"] for r in counts.filter(F.col("n") >= least_share * total).collect())
 
-    If no row has a ``lang`` to learn from, every text with a letter stays. So
-    do texts found to be like those labelled "und".
+
+def keep_languages(documents: DataFrame, languages: list[str] | None = None, least_share: float = LEAST_SHARE) -> DataFrame:
+    """The documents, all their columns kept, whose text is in one of ``languages``.
+
+    Without a choice those are the languages that at least ``least_share`` of the
+    labelled documents have; the others together are learned as one. The text
+    decides, not the document's own ``lang``, which may be null or wrong. Texts that
+    are null or have no letter go. If there is no ``lang`` to learn from, every text
+    with a letter stays.
     """
-    model = fit_languages(documents)
-    if not model.languages:
+    model = None
+    if "lang" in documents.columns:
+        labelled = documents.select("text", F.col("lang").cast("string").alias("lang")).filter("lang is not null and text is not null")
+        common = _common_languages(labelled, least_share)
+        known = F.col("lang").isin(sorted({*common, *(languages or ())}))
+        model = fit_languages(labelled.withColumn("lang", F.when(known, F.col("lang")).otherwise(OTHERS)))
+    if model is None or not model.languages:
         return documents.filter(F.pandas_udf(lambda texts: texts.map(has_letter).astype(bool), "boolean", F.PandasUDFType.SCALAR)(F.col("text")))
-    return documents.filter(language_of(model, F.col("text"))["score"] > 0)
+    found = language_of(model, F.col("text"))
+    return documents.filter((found["score"] > 0) & found["lang"].isin(common if languages is None else list(languages)))

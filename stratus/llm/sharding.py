@@ -113,7 +113,7 @@ def shard_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """The documents, all their columns kept, with their ``shard``.
+    """The documents, all their columns kept, with their ``shard``, which replaces a column of that name.
 
     Shards are runs of the key order, so their first keys are enough to place a
     document where it lies.

@@ -13,11 +13,11 @@ from stratus.llm.chat_formatting import escape, escape_name, format_conversation
 from stratus.llm.chat_templates import TemplateError, compile_template
 from stratus.llm.decontamination import contamination, drop_contaminated
 from stratus.llm.language_model import score_documents
-from stratus.llm.languages import drop_unknown_languages, identify_languages
+from stratus.llm.languages import identify_languages, keep_languages
 from stratus.llm.mixing import mix_documents, mixed_sizes
 from stratus.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, simhash
 from stratus.llm.page_text import default_field, labelled_pages, leaf_blocks, main_text
-from stratus.llm.repeated_lines import drop_repeated_lines
+from stratus.llm.repeated_lines import drop_repeated_lines, repeated_lines
 from stratus.llm.sharding import place_records, shard_documents
 from stratus.llm.version_sketches import compare_versions
 
@@ -172,14 +172,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark, empty):
     got = {r.doc_id: r.lang_pred for r in identify_languages(test, train).collect()}
     assert got == {i: lang for i, _, lang in made[90:]} | {200: "und", 201: "und"}
     assert identify_languages(test, empty).filter("lang_pred != 'und'").count() == 0
-    assert drop_unknown_languages(test).count() == 30
+    assert keep_languages(test).count() == 30
 
 
 @pytest.mark.parametrize("label", [None, "und"])
 def test_texts_stay_when_no_language_is_known(spark, label):
     texts = ["one text", "ещё один", "12 !?", "", None]
     crawl = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
-    assert {r.doc_id for r in drop_unknown_languages(crawl).collect()} == {0, 1}
+    assert {r.doc_id for r in keep_languages(crawl).collect()} == {0, 1}
 
 
 def test_language_model_prefers_texts_like_its_corpus(spark, documents, empty):
@@ -226,3 +226,45 @@ def test_main_text_of_unseen_layouts():
     page = "<body><nav><a href=x>Home</a></nav><article><h1>Areas</h1><p>The area is <math><mi>a</mi><mo>=</mo><msup><mi>r</mi><mn>2</mn></msup></math> here.<p>See <object data=x><param name=y>the drawing</object> too.</article>"
     assert main_text(page, field) == "Areas The area is a=r2 here. See the drawing too."
     assert main_text(None, field) == main_text("", field) == ""
+
+
+def test_only_the_chosen_languages_stay(spark):
+    rng = random.Random(8)
+    alphabets = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
+    rows = [(i, _text(rng, 40, alphabets[lang]), None if i % 9 == 0 else lang) for i, lang in enumerate(["aa", "bb", "cc"] * 30)]
+    rows += [(100, _text(rng, 40, "xyz"), "rare"), (101, _text(rng, 40, "abcde"), "bb"), (102, None, "aa"), (103, "123", "aa")]  # 101 has a wrong label
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    in_aa = {i for i, lang in enumerate(["aa", "bb", "cc"] * 30) if lang == "aa"} | {101}
+    assert {r.doc_id for r in keep_languages(documents, ["aa"]).collect()} == in_aa
+    assert {r.doc_id for r in keep_languages(documents, least_share=0.1).collect()} == set(range(90)) | {101}
+    assert {r.doc_id for r in keep_languages(documents.drop("lang")).collect()} == set(range(90)) | {100, 101}
+
+
+def test_contaminated_documents_go_whatever_their_columns_are_called(spark):
+    passage = " ".join(f"word{i}x" for i in range(12))
+    documents = spark.createDataFrame([(1, passage, 5, "x"), (2, "something else", 6, "y")], "doc_id long, text string, bad_id long, bad_hash string")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert [tuple(r) for r in drop_contaminated(documents, benchmark).collect()] == [(2, "something else", 6, "y")]
+
+
+def _repeated_lines(texts, min_words):
+    """Lines that are in a copy of a long enough run which follows its first copy without overlapping it."""
+    places = {}
+    for d, lines in enumerate(texts):
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                if sum(len(line.split()) for line in lines[start:end]) >= min_words:
+                    places.setdefault(tuple(lines[start:end]), []).append((d, start))
+    gone = set()
+    for run, ((d0, start0), *later) in places.items():
+        gone |= {(d, start + i) for d, start in later if d != d0 or start >= start0 + len(run) for i in range(len(run))}
+    return gone
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_repeated_line_runs_equal_a_search_for_all_runs(spark, seed):
+    rng = random.Random(seed)
+    texts = [[rng.choice(["a", "b b", "c c c", "a"]) for _ in range(rng.randint(1, 14))] for _ in range(12)] + [["d d"] * 9]
+    documents = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, line) for r in repeated_lines(documents, 5).collect() for line in r.lines}
+    assert got == _repeated_lines(texts, 5)
