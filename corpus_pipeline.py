@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.llm.common import read_corpus_table, written
 from stratus.llm.decontamination import drop_contaminated
-from stratus.llm.languages import drop_unknown_languages
+from stratus.llm.languages import keep_languages
 from stratus.llm.mixing import mix_documents
 from stratus.llm.near_duplicates import keep_one_of_each_group
 from stratus.llm.sharding import shard_documents
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that aren't in any language."""
-    return drop_unknown_languages(docs)
+    """Keeps documents whose text is in one of the corpus's main languages."""
+    return keep_languages(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
