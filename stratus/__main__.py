@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from stratus.plans import analysis, archive, audit, ingest, reports
+from stratus.plans import analysis, archive, audit, daily_summary, ingest, repair, reports, stations, temperatures
 from stratus.session import build_session
 from stratus.streaming import ingest as streaming
 
@@ -32,7 +32,20 @@ JOBS = {
     "upsert_conditions": ingest.upsert_conditions_job,
     "rebuild_analysis": ingest.rebuild_analysis,
     "hourly_ingest_batch": ingest.hourly_ingest_batch,
-    "hourly_ingest_stream": streaming.hourly_ingest_stream,
+    **{name: getattr(streaming, name) for name in (
+        "hourly_ingest_stream", "stream_quarantine", "stream_raw_landing", "stream_city_upserts", "stream_condition_upserts",
+        "stream_current_conditions", "stream_temperature_spikes", "stream_condition_counts", "stream_city_metrics",
+    )},
+    "refresh_daily_summary": daily_summary.refresh_daily_summary,
+    "rebuild_from_raw": repair.rebuild_from_raw,
+    "deduplicate_facts": repair.deduplicate_facts,
+    "warehouse_quality": repair.warehouse_quality,
+    "clean_poll_list": stations.clean_poll_list,
+    "neighbour_check": stations.neighbour_check,
+    "heat_waves": temperatures.heat_waves,
+    "temperature_anomalies": temperatures.temperature_anomalies,
+    "temperature_forecast": temperatures.temperature_forecast,
+    "archive_backfill": archive.archive_history,
     "daily_archive": archive.daily_archive,
     "archive_analysis_day": archive.archive_analysis_day,
     "archive_raw_day": archive.archive_raw_day,
@@ -62,7 +75,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    kwargs = {k: v for k, v in (("start", args.start), ("end", args.end), ("run_date", args.run_date)) if v and k in accepted}
+    given = (("start", args.start), ("end", args.end), ("run_date", args.run_date), ("first_day", args.start), ("last_day", args.end))
+    kwargs = {k: v for k, v in given if v and k in accepted}
     stores = [k for k in ("out", "root") if k in accepted and args.out]  # the job itself writes there
     kwargs |= dict.fromkeys(stores, args.out)
     result = job(spark, args.tables, **kwargs)

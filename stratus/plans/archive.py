@@ -146,10 +146,12 @@ def archive_backfill(spark: SparkSession, tables: str, first_day, last_day, out:
     return spark.createDataFrame(counts, COUNTS)
 
 
-def archive_history(spark: SparkSession, tables: str, first_day="2024-01-01", out: str | None = None) -> DataFrame:
+def archive_history(spark: SparkSession, tables: str, first_day="2024-01-01", out: str | None = None, last_day=None) -> DataFrame:
     """Backfill both archives from ``first_day``, by default the first day of the
-    service, to the latest day of the fact table or the raw rows, or to yesterday
-    if a stray time lies beyond it."""
+    service, to ``last_day``: by default the latest day of the fact table or the raw
+    rows, or yesterday if a stray time lies beyond it."""
+    if last_day is not None:
+        return archive_backfill(spark, tables, first_day, last_day, out)
     yesterday = (date.today() - timedelta(days=1) - date(1970, 1, 1)).days
     facts = read_table(spark, tables, "observation_facts").agg(F.max(F.unix_date(F.to_date("observation_time")))).first()[0]
     raw = read_table(spark, tables, "raw_readings").agg(F.max(F.floor(F.col("observation_time") / 86400))).first()[0]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from helpers import payloads_df, reply
 
 from stratus.operators.conditions import current_conditions
 from stratus.plans.ingest import appended_facts, load_batch
 from stratus.plans.store import WeatherStore
+from stratus.sources.schemas import CITY_DIM, CONDITION_DIM
 from stratus.streaming import ingest as streaming
 
 
@@ -48,6 +50,23 @@ def test_ingest_stream_restart_equals_batch(spark, scratch):
     assert cities(store) == cities(batch)
 
 
+@pytest.mark.parametrize("name", ["stream_quarantine", "stream_raw_landing", "stream_city_upserts", "stream_condition_upserts"])
+def test_ingest_branches_resume_where_they_stopped(spark, scratch, name):
+    """Stopped between files and given some rows again, a stream ends as one that read all at once."""
+    rows, stream = _rows(), getattr(streaming, name)
+    tables = f"{scratch}/tables"
+    spark.createDataFrame([(10, "Old", "IT", 1.0, 2.0)], CITY_DIM).write.parquet(f"{tables}/city_dim.parquet")
+    spark.createDataFrame([(800, "Old", "old")], CONDITION_DIM).write.parquet(f"{tables}/condition_dim.parquet")
+    _land(spark, f"{scratch}/landing", rows[:3], 0)
+    stream(spark, tables, root=f"{scratch}/run", source=f"{scratch}/landing", max_files_per_trigger=1)
+    _land(spark, f"{scratch}/landing", rows[3:], 1)
+    _land(spark, f"{scratch}/landing", rows[:4], 2)
+    resumed = stream(spark, tables, root=f"{scratch}/run", source=f"{scratch}/landing", max_files_per_trigger=1)
+    _land(spark, f"{scratch}/all", rows, 0)
+    at_once = stream(spark, tables, root=f"{scratch}/once", source=f"{scratch}/all")
+    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, at_once.collect())) != []
+
+
 def test_running_views_survive_restart(spark, scratch):
     rows = _rows()
     landing = f"{scratch}/landing"
