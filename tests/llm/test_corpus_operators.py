@@ -16,7 +16,7 @@ from stratus.llm.language_model import score_documents
 from stratus.llm.languages import identify_languages, keep_languages
 from stratus.llm.mixing import mix_documents, mixed_sizes
 from stratus.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, simhash
-from stratus.llm.page_text import default_field, labelled_pages, leaf_blocks, main_text
+from stratus.llm.page_text import default_field, extract_text, labelled_pages, leaf_blocks, main_text
 from stratus.llm.repeated_lines import drop_repeated_lines, repeated_lines
 from stratus.llm.sharding import place_records, shard_documents
 from stratus.llm.version_sketches import compare_versions
@@ -228,6 +228,31 @@ def test_main_text_of_unseen_layouts():
     assert main_text(None, field) == main_text("", field) == ""
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><h1>Title here</h1><svg><path><p>First paragraph of it.</p><p>Second one.</p></article>", "Title here First paragraph of it. Second one."),
+        ("<article><h1>Title here</h1><p>See <svg><text>no</text></svg> this.</p><svg><path><p>And that.</p></article><footer><svg><g/></svg>x</footer>", "Title here See this. And that."),
+        ("<head><title>T</title><body><article><h1>Title here</h1><noscript><p>First paragraph of it.</p></article>", "Title here First paragraph of it."),
+        ("<article><h1>Title here</h1><ul><li>One<ul><li>Two<li>Three</ul>Four<li>Five</ul><p>Last one.</p></article><nav><ul><li><a href=x>Home</a></ul></nav>", "Title here One Two Three Four Five Last one."),
+        ("<article><h1>Title here</h1><table><tr><td>One<table><tr><td>Two</table>Three<td>Four</table><p>Last one.</p></article>", "Title here One Two Three Four Last one."),
+        ("<article><h1>Title here</h1><p>First paragraph of it.<div class=comments><p>I agree.<p>Me too.</div><p>Last one.</article>", "Title here First paragraph of it. Last one."),
+        ("<div class=box><a href=a>Home</a> <a href=b>News</a></div><div class=wrap><h1>Title here</h1><p>The first paragraph of the text.</p><p>And the second one, which is longer.</p></div><div class=row>© 2020 Some Site. All rights reserved.</div>", "Title here The first paragraph of the text. And the second one, which is longer."),
+    ],
+)
+def test_main_text_of_careless_markup(page, text):
+    assert main_text(page, default_field()) == text
+
+
+def test_main_text_of_a_table_of_pages(spark):
+    long = " ".join(["word"] * 200_000)
+    rows = [(1, f"<article><h1>A</h1><p>{long}.</p></article>", "x"), (2, None, "y"), (2, "", None), (None, "<nav><a href=x>Home</a></nav>", "z")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    got = pages.select("page_id", extract_text(F.col("html")).alias("main"))
+    assert sorted((r.page_id or 0, r.main) for r in got.collect()) == [(0, ""), (1, f"A {long}."), (2, ""), (2, "")]
+    assert pages.limit(0).select(extract_text(F.col("html"))).count() == 0
+
+
 def test_only_the_chosen_languages_stay(spark):
     rng = random.Random(8)
     alphabets = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
