@@ -75,7 +75,6 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self.words: list[str] = []
         self.linked = self.hidden = 0
-        self.titled = False
         self.ends_ahead = Counter(tag.lower() for tag in re.findall(r"</([a-zA-Z]+)", html))
         self.feed(html)
         self.close()
@@ -99,7 +98,6 @@ class _Blocks(HTMLParser):
         hides = tag in RAW or (tag in HIDDEN and self.ends_ahead[tag] > 0)  # one that never ends would hide the whole rest
         self.open.append((tag, names, None if label is None else label == "1", hides))
         self.hidden += hides
-        self.titled |= tag == "h1"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -142,7 +140,7 @@ class _Blocks(HTMLParser):
             spoken = re.findall(r"©|\w+", text.lower())
             notice = min(round(8 * sum(w in NOTICES for w in spoken) / max(len(spoken), 1)), 3)
             told = next((n in OTHERS for _, names, *_ in reversed(self.open) for n in names if n in TELLING), None)
-            own |= {f"other part {told}", f"notice {notice} article {any(t in ('article', 'main') for t, *_ in self.open)}", f"titled {self.titled}"}
+            own |= {f"other part {told}", f"notice {notice} article {any(t in ('article', 'main') for t, *_ in self.open)}"}
             labels = [label for _, _, label, _ in self.open if label is not None]
             self.blocks.append(Block(text, sorted(own), bool(labels and labels[-1])))
         self.words, self.linked = [], 0
@@ -153,7 +151,7 @@ def leaf_blocks(html: str) -> list[Block]:
     return _Blocks(html).blocks
 
 
-def labelled_pages(count: int = 150, seed: int = 1) -> list[str]:
+def labelled_pages(count: int = 200, seed: int = 1) -> list[str]:
     """Made-up pages whose parts carry the attribute ``data-main``, 1 for main text."""
     rng = random.Random(seed)
 
@@ -168,9 +166,10 @@ def labelled_pages(count: int = 150, seed: int = 1) -> list[str]:
 
     def notice() -> str:
         said = rng.sample(NOTICE_WORDS, rng.randint(1, 4)) + words(0, 8).split()
-        return f"<p>{' '.join(rng.sample(said, len(said))).capitalize()}{rng.choice(['.', ''])}</p>"
+        text = " ".join(rng.sample(said, len(said))).capitalize() + rng.choice([".", ""])
+        return rng.choice([text, f"<p>{text}</p>"])
 
-    def other(told: float = 0.7) -> str:
+    def other(told: float = 0.5) -> str:
         if rng.random() > told:  # nothing but the text tells
             return f'<div class="{rng.choice(PLAIN_NAMES)}" {LABEL}="0">{rng.choice([links, notice, notice])()}</div>'
         body = rng.choice([links, lambda: texts(1, 3), notice, lambda: words(1, 25, "."), lambda: words(1, 6)])()
@@ -217,17 +216,17 @@ class BlockField:
         return [bool(x) for x in reversed(labels)]
 
 
-def train_field(pages: list[str], rounds: int = 40, rate: float = 1.5) -> BlockField:
-    """Fits the field to labelled pages by gradient steps on the likelihood of whole label sequences."""
+def train_field(pages: list[str], updates: int = 400, parts: int = 20, rate: float = 0.5) -> BlockField:
+    """Fits the field to labelled pages by gradient steps on the likelihood of whole label sequences, each over one of ``parts`` of them."""
     sequences = [b for b in map(leaf_blocks, pages) if b]
     names = sorted({f for blocks in sequences for b in blocks for f in b.features})
     number = {f: i for i, f in enumerate(names)}
     weights, steps = np.zeros((len(names), 2)), np.zeros((2, 2))
     squares, step_squares = np.full(weights.shape, 1e-6), np.full((2, 2), 1e-6)
     coded = [([[number[f] for f in b.features] for b in blocks], np.array([int(b.main) for b in blocks])) for blocks in sequences]
-    for _ in range(rounds):
-        slope, step_slope = -0.01 * weights, -0.01 * steps
-        for features, labels in coded:
+    for step in range(updates):
+        slope, step_slope = -0.001 * weights, -0.001 * steps
+        for features, labels in coded[step % parts :: parts]:
             own = np.array([weights[f].sum(axis=0) for f in features])
             ahead, behind = own.copy(), np.zeros_like(own)
             for i in range(1, len(own)):

@@ -7,8 +7,10 @@ import random
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from stratus.llm import version_sketches
 from stratus.llm.chat_formatting import escape, escape_name, format_conversations, read_back, unescape, unescape_name
 from stratus.llm.chat_templates import TemplateError, compile_template
 from stratus.llm.decontamination import contamination, drop_contaminated
@@ -19,7 +21,7 @@ from stratus.llm.near_duplicates import keep_one_of_each_group, near_duplicate_g
 from stratus.llm.page_text import default_field, extract_text, labelled_pages, leaf_blocks, main_text
 from stratus.llm.repeated_lines import drop_repeated_lines, repeated_lines
 from stratus.llm.sharding import place_records, shard_documents
-from stratus.llm.version_sketches import compare_versions
+from stratus.llm.version_sketches import compare_fingerprints, compare_versions, fingerprint, with_next
 
 SCHEMA = "doc_id long, text string, lang string, source string, taken string, shard string"
 
@@ -156,12 +158,43 @@ def test_words_of_repeated_lines_are_parted_by_any_white_space(spark):
     assert got == {1: (table, 0), 2: ("\t\r\n\t\r\nend", 3), 3: (spaced, 0), 4: (rows[3][1], 0)}
 
 
+def _passages(text):
+    cut = " ".join(w + "\n" * (xxhash.xxh64_intdigest(w, 42) % 16 == 0) for w in (text or "").split(" "))
+    return {piece.strip(" ") for piece in cut.split("\n")} - {""}
+
+
 def test_version_sketches_recover_all_differences(spark):
     rng = random.Random(6)
     lines = [_text(rng, 3) + str(i) for i in range(700)]
-    pairs = [("same", "a\nb\na", "b\na"), ("none", None, ""), ("few", "\n".join(lines[:300]), "\n".join(lines[3:302])), ("all", "\n".join(lines[:350]), "\n".join(lines[350:])), ("half", "a\nb", "a\nc")]
-    got = {r.pair: (round(r.shared, 6), len(r.only_a), len(r.only_b)) for r in compare_versions(spark.createDataFrame(pairs, "pair string, old string, new string"), "old", "new").collect()}
-    assert got == {"same": (1.0, 0, 0), "none": (1.0, 0, 0), "few": (round(1 - 5 / 599, 6), 3, 2), "all": (0.0, 350, 350), "half": (0.5, 1, 1)}
+    long = _text(rng, 5000)
+    pairs = {"same": ("a\nb\na", "b\na"), "none": (None, ""), "few": ("\n".join(lines[:300]), "\n".join(lines[3:302])), "all": ("\n".join(lines[:350]), "\n".join(lines[350:])), "half": ("a\nb", "a\nc"), "long": (long, long[:20_000])}
+    rows = spark.createDataFrame([(k, *texts) for k, texts in pairs.items()], "pair string, old string, new string")
+    got = {r.pair: (round(r.shared, 6), len(r.only_a), len(r.only_b)) for r in compare_versions(rows, "old", "new").collect()}
+    for pair, (a, b) in ((k, map(_passages, texts)) for k, texts in pairs.items()):
+        assert got[pair] == (round(1 - len(a ^ b) / (len(a) + len(b)), 6) if a or b else 1.0, len(a - b), len(b - a))
+    assert compare_versions(rows.limit(0), "old", "new").count() == 0
+
+
+def test_stored_fingerprints_are_enough_for_small_edits(spark):
+    rng = random.Random(7)
+    words = _text(rng, 300).split()
+    edited = [*words[:150], "new", *words[151:]]
+    prints = spark.createDataFrame([(" ".join(words), " ".join(edited), _text(rng, 2000))], "old string, new string, other string").select(*[fingerprint(F.col(c)).alias(c) for c in ("old", "new", "other")])
+    row = compare_fingerprints(prints.select(F.col("old").alias("print_a"), F.col("new").alias("print_b"))).first()
+    assert {x.n for x in row.found} == {1, -1} and len(row.found) <= 4
+    assert compare_fingerprints(prints.select(F.col("old").alias("print_a"), F.col("other").alias("print_b"))).first().found is None
+
+
+def test_each_text_stands_beside_the_next_one(spark, monkeypatch):
+    monkeypatch.setattr(version_sketches, "RANGE_BYTES", 40)
+    texts = [(i * 7 % 50 - 20, None if i == 9 else f"text {i}") for i in range(50)]
+    ordered = [text or "" for _, text in sorted(texts)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.next_text) for r in with_next(documents).collect()}
+    assert [got[i] for i in sorted(got)] == list(zip(ordered, [*ordered[1:], ordered[0]], strict=True))
+    assert with_next(documents.limit(0)).count() == 0
+    unnumbered = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c")], "doc_id long, text string")
+    assert sorted((r.text, r.next_text) for r in with_next(unnumbered).collect())[:2] == [("a", "b"), ("b", "c")]
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark, empty):
