@@ -29,14 +29,14 @@ def split_words(text: Column, gap: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), gap), "")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, codec: str | None = None) -> DataFrame:
     """``df`` written to a new folder under the cluster's shared folder and read back.
 
     Cuts lineage in a way that survives lost executors, and gives the planner
-    the table's true size. The folder may go once the final result is stored.
+    the table's true size. ``codec`` is the session's if not given. The folder may go once the final result is stored.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
