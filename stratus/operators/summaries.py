@@ -1,14 +1,15 @@
-"""Answers to many questions at once, from one small summary of the analysis rows.
+"""Answers to many questions at once, from one summary of the analysis rows.
 
 A summary holds exact sums, counts and extremes of groups that are fine enough for
-every question and far fewer than the readings. It is computed in one scan and with
-partial aggregation before the shuffle; each answer then merges its groups. The
-answers equal those of :mod:`stratus.operators.analysis` and
-:mod:`stratus.operators.dashboard`, which read the rows for one question alone.
+every question. It is computed with partial aggregation before the shuffle; each
+answer then merges its groups. The answers equal those of :mod:`stratus.operators.analysis`
+and :mod:`stratus.operators.dashboard`, which read the rows for one question alone.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,17 +85,18 @@ def period_answers(summary: DataFrame) -> dict[str, DataFrame]:
 def chart_summary(analysis: DataFrame) -> DataFrame:
     """Rows per city and condition, per observation time, and per city and temperature; ``level`` tells which.
 
-    Grouping sets give all three from one scan and one shuffle.
+    Times and temperatures make almost as many groups as there are readings, so each
+    level is grouped by itself and holds no more than its charts need.
     """
-    rows = analysis.withColumn("reading", not_nan("temperature"))
-    levels = [["city_name", "weather_condition"], ["observation_time"], ["city_name", "reading"]]
-    grouped = rows.groupingSets([[F.col(c) for c in level] for level in levels], "city_name", "weather_condition", "observation_time", "reading")
-    return grouped.agg(
-        F.when(F.grouping("observation_time") == 0, "time").when(F.grouping("reading") == 0, "city and temperature").otherwise("city and condition").alias("level"),
-        F.count(F.lit(1)).alias("readings"),
-        F.max(not_nan("wind_speed")).alias("max_wind_speed"),
-        *(column for measure in ("temperature", "humidity", "wind_speed") for column in _sums(measure, measure)),
-    )
+    count = F.count(F.lit(1)).alias("readings")
+    measures = (column for measure in ("temperature", "humidity", "wind_speed") for column in _sums(measure, measure))
+    levels = {
+        "city and condition": analysis.groupBy("city_name", "weather_condition").agg(count, F.max(not_nan("wind_speed")).alias("max_wind_speed"), *measures),
+        "time": analysis.groupBy("observation_time").agg(*_sums("temperature", "temperature")),
+        "city and temperature": analysis.groupBy("city_name", not_nan("temperature").alias("reading")).agg(count),
+    }
+    named = [rows.withColumn("level", F.lit(level)) for level, rows in levels.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
 def chart_datasets(summary: DataFrame) -> dict[str, DataFrame]:

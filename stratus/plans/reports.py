@@ -75,8 +75,8 @@ def period_report_rows(spark: SparkSession, tables: str, start=None, end=None, t
 def dashboard_datasets(spark: SparkSession, tables: str, work: str | None = None) -> dict[str, DataFrame]:
     """The six chart datasets of the dashboard over all analysis rows:
     average temperature and strongest wind per city, condition share,
-    temperature trend, metric matrix and box statistics. One scan of the rows gives
-    a small summary that all six read."""
+    temperature trend, metric matrix and box statistics. All six read one
+    written summary of the rows."""
     path = f"{work or run_folder(spark, 'dashboard_datasets')}/summary"
     return chart_datasets(_materialise(chart_summary(analysis_rows(spark, tables)), path))
 
