@@ -185,6 +185,14 @@ def test_stored_fingerprints_are_enough_for_small_edits(spark):
     assert compare_fingerprints(prints.select(F.col("old").alias("print_a"), F.col("other").alias("print_b"))).first().found is None
 
 
+def test_versions_are_compared_without_moving_their_digests(spark):
+    rows = spark.createDataFrame([("few", "a\nb", "a\nc"), ("all", "\n".join(map(str, range(99))), "\n".join(map(str, range(99, 198))))], "pair string, old string, new string")
+    compared = compare_versions(rows, "old", "new")
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "FileScan" not in plan
+    assert {r.pair: r.shared for r in compared.collect()} == {"few": 0.5, "all": 0.0}
+
+
 def test_each_text_stands_beside_the_next_one(spark, monkeypatch):
     monkeypatch.setattr(version_sketches, "RANGE_BYTES", 40)
     texts = [(i * 7 % 50 - 20, None if i == 9 else f"text {i}") for i in range(50)]
